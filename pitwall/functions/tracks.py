@@ -84,7 +84,7 @@ def track_flags(track: Column, road=ROAD_COURSE_WORDS, superspeedway=SUPERSPEEDW
 def date_from_url(url: Column) -> Column:
     """The ``/yyyy/mm/dd/`` date in a URL, else null."""
     found = F.regexp_extract(url, r"/(\d{4}/\d{2}/\d{2})/", 1)
-    return F.when(found != "", F.try_to_date(found, F.lit("yyyy/MM/dd")))
+    return F.when(found != "", F.try_to_date(found, "yyyy/MM/dd"))
 
 
 def track_from_url(url: Column, keywords=TRACK_KEYWORDS) -> Column:
