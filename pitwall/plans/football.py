@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.text import parse_double, strip
 from pitwall.operators.elo import DEFAULT_K, elo_ratings, home_win_probability
 from pitwall.operators.frames import count_if, prior, running
+from pitwall.operators.metrics import auc_by_group, binary_metrics, regression_scores
 from pitwall.session import shared_dir
 from pitwall.sources.tables import read_table
 
@@ -471,52 +472,6 @@ def classification_metrics(spark: SparkSession, base: str, cutoff=None) -> DataF
     return binary_metrics(f, "label", "prediction", "home_win_prob")
 
 
-def binary_metrics(df: DataFrame, label: str, prediction: str, prob: str | None = None) -> DataFrame:
-    """One-row confusion counts, accuracy and per-class, macro and weighted F1."""
-    y, p = F.col(label), F.col(prediction)
-    counts = df.agg(
-        F.count(F.lit(1)).alias("n"), count_if((y == 0) & (p == 0)).alias("tn"),
-        count_if((y == 0) & (p == 1)).alias("fp"), count_if((y == 1) & (p == 0)).alias("fn"),
-        count_if((y == 1) & (p == 1)).alias("tp"),
-        (F.avg(prob) if prob else F.lit(None).cast("double")).alias("mean_prob"))
-
-    def ratio(a, b):
-        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
-
-    tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
-    p1, r1 = ratio(tp, tp + fp), ratio(tp, tp + fn)
-    p0, r0 = ratio(tn, tn + fn), ratio(tn, tn + fp)
-    out = counts.withColumns({"precision_1": p1, "recall_1": r1, "precision_0": p0, "recall_0": r0})
-    f1_1 = ratio(2 * F.col("precision_1") * F.col("recall_1"), F.col("precision_1") + F.col("recall_1"))
-    f1_0 = ratio(2 * F.col("precision_0") * F.col("recall_0"), F.col("precision_0") + F.col("recall_0"))
-    out = out.withColumns({"f1_1": f1_1, "f1_0": f1_0})
-    n = F.col("n")
-    return out.select(
-        "n", "tn", "fp", "fn", "tp", ratio(tp + tn, n).alias("accuracy"), "precision_1", "recall_1", "f1_1",
-        "precision_0", "recall_0", "f1_0", ((F.col("f1_1") + F.col("f1_0")) / 2).alias("macro_f1"),
-        ratio(F.col("f1_1") * (tp + fn) + F.col("f1_0") * (tn + fp), n).alias("weighted_f1"), "mean_prob")
-
-
-def auc_by_group(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
-    """Exact area under the ROC curve per group and overall (group null).
-
-    Scores are first counted per (group, score); the rank sum then runs over
-    distinct scores only, with equal scores counted as one half.
-    """
-    both = df.select(F.col(group).alias("_g"), label, score).withColumn(
-        "_g", F.explode(F.array(F.col("_g"), F.lit(None).cast("string"))))
-    per_score = both.groupBy("_g", score).agg(count_if(F.col(label) == 1).alias("_pos"),
-                                              count_if(F.col(label) == 0).alias("_neg"))
-    w = Window.partitionBy("_g").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    agg = ranked.groupBy("_g").agg(
-        F.sum(F.col("_pos") + F.col("_neg")).alias("n"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_nn"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"))
-    return agg.select(F.col("_g").alias(group), F.col("n").cast("long").alias("n"),
-                      F.when((F.col("_p") > 0) & (F.col("_nn") > 0), F.col("_u") / (F.col("_p") * F.col("_nn")))
-                      .alias("auc"))
-
-
 def roc_auc(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
     """AUC of rating-based home win probabilities per league and overall."""
     f = _played_picks(spark, base, cutoff).where(F.col("score_home") != F.col("score_away"))
@@ -532,15 +487,6 @@ def regression_metrics(spark: SparkSession, base: str, cutoff=None) -> DataFrame
     return regression_scores(f, "y", "yhat")
 
 
-def regression_scores(df: DataFrame, y: str, yhat: str) -> DataFrame:
-    """n, MAE and R squared in one pass (sums of squares from moments)."""
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col(y) - F.col(yhat))).alias("mae"),
-                 F.sum((F.col(y) - F.col(yhat)) ** 2).alias("_sse"), F.sum(F.col(y)).alias("_s"),
-                 F.sum(F.col(y) ** 2).alias("_ss"))
-    sst = F.col("_ss") - F.col("_s") * F.col("_s") / F.col("n")
-    return agg.select("n", "mae", F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
-
-
 # ---------------------------------------------------------------- names
 
 def _side_names(spark: SparkSession, base: str) -> DataFrame:
