@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.dates import utc_wall_clock
 from pitwall.functions.betting import (clamp, expected_value, gross_payout, implied_probability,
                                        kelly_fraction, net_odds, odds_kind)
 from pitwall.functions.slips import detect_sport as detect_sport_col
@@ -173,7 +174,7 @@ def csv_field(c: Column) -> Column:
 
 def ledger_lines(bets: DataFrame) -> DataFrame:
     values = {
-        "analyzed_at": F.date_format("analyzed_at", "yyyy-MM-dd HH:mm:ss"),
+        "analyzed_at": F.date_format(utc_wall_clock(F.col("analyzed_at")), "yyyy-MM-dd HH:mm:ss"),
         "odds": F.col("odds").cast("string"),
         "wager_amount": F.format_number(F.col("wager_amount"), 2),
     }

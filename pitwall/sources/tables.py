@@ -20,3 +20,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base, name)).select(*schema.fieldNames())
+
+
+def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed table as a file stream with its declared schema.
+
+    A table lands either as one file or as a folder of files; both are read
+    as a glob under ``base`` so new files arriving there are picked up.
+    """
+    schema = SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("basePath", base.rstrip("/"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]").select(*schema.fieldNames())
