@@ -275,6 +275,20 @@ def football_team_form(spark: SparkSession, base: str) -> DataFrame:
     return team_form(graded_games(spark, base)).select(*FORM_COLUMNS)
 
 
+def rolling_team_stats(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
+    """Previous-five means of each team's points for and against and margin.
+
+    The same operator takes any per-game team measure; the game lines carry
+    points only, so those are the measures rolled here.
+    """
+    rows = team_rows(graded_games(spark, base)).withColumn("margin", F.col("pts_for") - F.col("pts_against"))
+    w = Window.partitionBy("league", "team_id").orderBy("game_date", "game_id").rowsBetween(-window, -1)
+    return rows.select("league", "game_id", "team_id", "game_date",
+                       F.avg("pts_for").over(w).alias("roll_pts_for"),
+                       F.avg("pts_against").over(w).alias("roll_pts_against"),
+                       F.avg("margin").over(w).alias("roll_margin"))
+
+
 def season_standings(spark: SparkSession, base: str) -> DataFrame:
     """Per team and season: record, win/cover/over percentages and points."""
     rows = team_form(graded_games(spark, base))
