@@ -35,15 +35,19 @@ def local_session(cores: int | str = "*", app: str = "pitwall") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; set one only when unset."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    The configured folder is preferred over the per-application folder
+    Spark creates inside it, so outputs such as the model registry outlive
+    one application.  A local folder is made only when nothing is set.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-    else:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-ckpt-"))
     return sc.getCheckpointDir()
 
