@@ -118,7 +118,9 @@ def settle_bets(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
 def ledger_summary(spark: SparkSession, base: str) -> DataFrame:
     """Ledger totals in one aggregation."""
-    df = price(settled_ledger(spark, base))
+    bets = ledger(spark, base)
+    verdicts = price(bets).select("bet_id", "recommendation")
+    df = settle(bets, read_table(spark, base, "settlements")).join(verdicts, "bet_id")
     w = F.col("wager_amount")
     zero = F.lit(0).cast("decimal(28,2)")
     with_result = count_if(F.col("won").isNotNull())
