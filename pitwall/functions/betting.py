@@ -52,11 +52,11 @@ def expected_value(p: Column, payout: Column, w: Column) -> Column:
 
 
 def kelly_fraction(p: Column, b: Column, cap: float = 0.25) -> Column:
-    """``(b p - (1 - p)) / b`` clamped to ``[0, cap]``; 0 without an edge to
-    size; null unless ``0 < p < 1``."""
+    """``(b p - (1 - p)) / b`` clamped to ``[0, cap]``; 0 when ``b <= 0``;
+    null unless ``0 < p < 1`` and ``b`` is known."""
     raw = zero_small((b * p - (F.lit(1.0) - p)) / b)
-    return (F.when(p.isNull() | ~((p > 0) & (p < 1)), F.lit(None).cast("double"))
-            .when((b <= 0) | b.isNull(), F.lit(0.0))
+    return (F.when(p.isNull() | ~((p > 0) & (p < 1)) | b.isNull(), F.lit(None).cast("double"))
+            .when(b <= 0, F.lit(0.0))
             .otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(cap))))
 
 

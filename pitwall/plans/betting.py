@@ -178,7 +178,7 @@ def ledger_lines(bets: DataFrame) -> DataFrame:
     values = {
         "analyzed_at": F.date_format(utc_wall_clock(F.col("analyzed_at")), "yyyy-MM-dd HH:mm:ss"),
         "odds": F.col("odds").cast("string"),
-        "wager_amount": F.format_number(F.col("wager_amount"), 2),
+        "wager_amount": F.col("wager_amount").cast("decimal(18,2)").cast("string"),
     }
     fields = [csv_field(values.get(c, F.col(c))) for c in CSV_COLUMNS]
     return bets.select("bet_id", F.concat_ws(",", *fields).alias("line"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import clean_name
+from pitwall.functions.text import strip
 from pitwall.plans import basketball, football, races
 from pitwall.sources.tables import read_table
 
@@ -15,10 +15,11 @@ def list_entities(spark: SparkSession, base: str) -> DataFrame:
     """Sorted distinct names: drivers per series, teams per league, players per team."""
     drivers = races.load_clean(spark, base).select(
         F.lit("driver").alias("kind"), F.col("series").alias("scope"), F.col("driver").alias("name"))
-    teams = basketball.team_names(spark, base).select(
-        F.lit("team").alias("kind"), F.col("league").alias("scope"), "name")
+    games = read_table(spark, base, "team_games")
+    teams = games.select(F.lit("team").alias("kind"), F.col("league").alias("scope"), F.explode(
+        F.array(strip("teamName"), strip("opponentTeamName"))).alias("name"))
     players = (basketball.player_seasons(spark, base).where(F.col("team") != "TOT")
-               .select(F.lit("player").alias("kind"), F.col("team").alias("scope"), clean_name("player").alias("name")))
+               .select(F.lit("player").alias("kind"), F.col("team").alias("scope"), F.col("player").alias("name")))
     names = drivers.unionByName(teams).unionByName(players).where(F.col("name").isNotNull()).distinct()
     pos = F.row_number().over(Window.partitionBy("kind", "scope").orderBy("name"))
     return names.withColumn("pos", pos)

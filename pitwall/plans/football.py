@@ -39,6 +39,10 @@ AWAY_DEFENSE_OFFSETS = {"strong": -1.880359, "weak": 1.888973}
 AWAY_OFFENSE_OFFSETS = {"strong": 2.691029, "weak": -1.176916}
 HOME_DEFENSE_OFFSETS = {"strong": -1.867485, "weak": 2.280479}
 
+GAME_ROW_ORDER = ["season", "week", "game_date", "home_name", "away_name", "home_id", "away_id", "score_home",
+                  "score_away", "playoff", "neutral", "fav_id", "spread_favorite", "total_line", "stadium",
+                  "weather_temperature", "weather_wind_mph", "weather_detail"]
+
 GAME_TABLE_COLUMNS = [
     "game_id", "league", "season", "week", "game_date", "home_id", "away_id", "score_home",
     "score_away", "playoff", "neutral", "first_week", "last_week", "weekday", "stadium_type",
@@ -103,8 +107,9 @@ def football_games(spark: SparkSession, base: str) -> DataFrame:
          .withColumns({"home_id": F.coalesce("_hid", "home_name"), "away_id": F.coalesce("_aid", "away_name")})
          .drop("_hid", "_aid"))
     g = g.withColumn("game_id", F.concat(F.date_format("game_date", "yyyyMMdd"), "away_id", "home_id"))
-    # Distinct rows that share a game id: keep one, the same one on every run.
-    others = [c for c in g.columns if c not in ("league", "game_id")]
+    # Distinct rows that share a game id: keep one, the same one on every
+    # run (the smallest by the fields below, nulls first).
+    others = [c for c in GAME_ROW_ORDER if c in g.columns]
     g = (g.groupBy("league", "game_id").agg(F.min(F.struct(*others)).alias("_g"))
          .select("league", "game_id", *[F.col(f"_g.{c}").alias(c) for c in others]))
 

@@ -25,8 +25,8 @@ e AS (
 priced AS (
     SELECT bet_id, implied, payout, ev, w, odds,
            CASE WHEN w <> 0 THEN 100.0 * ev / w END AS value_score,
-           CASE WHEN implied IS NULL OR NOT (implied > 0 AND implied < 1) THEN NULL
-                WHEN b IS NULL OR b <= 0 THEN 0.0
+           CASE WHEN implied IS NULL OR NOT (implied > 0 AND implied < 1) OR b IS NULL THEN NULL
+                WHEN b <= 0 THEN 0.0
                 ELSE least(greatest(CASE WHEN abs((b * implied - (1 - implied)) / b) < 1e-9 THEN 0.0
                                          ELSE (b * implied - (1 - implied)) / b END, 0.0), 0.25) END AS kelly,
            CASE WHEN payout IS NULL THEN 'Error' WHEN ev > 0.1 * w THEN 'GoodBet' WHEN ev < -0.1 * w THEN 'BadBet'
