@@ -3,12 +3,13 @@ sufficiency score, correlations, feature gaps and recommendations.
 
 Each report part is one scan of its table: coverage is a single aggregation
 of ``count(column)`` for every feature, balance one grouped count over the
-unpivoted targets, and correlations one aggregation of pairwise moments per
-batch of pairs.
+unpivoted targets, and correlations one pass that reduces each partition to
+pairwise moment matrices.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -168,54 +169,69 @@ def numeric_features(ds: Dataset) -> list[str]:
     return [c for c in ds.features if isinstance(types[c], kinds)]
 
 
-def pair_correlations(df: DataFrame, columns: Sequence[str], batch: int = 240) -> DataFrame:
+def pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    Pairs are aggregated in batches so the plan stays small however many
-    features there are; undefined correlations (fewer than two rows, zero
-    variance) are 0.
+    Each partition reduces its rows to four k-by-k moment matrices with
+    NumPy (pair counts, sums, sums of squares and cross products, each over
+    rows where both columns are known); Spark sums them across partitions.
+    The work is linear in rows and the plan does not grow with the number
+    of pairs.  Undefined correlations (fewer than two rows, zero variance)
+    are 0.
     """
     cols = list(columns)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    results: list[DataFrame] = []
-    try:
-        for start in range(0, len(pairs), batch):
-            chunk = pairs[start:start + batch]
-            aggs: list[Column] = []
-            for i, j in chunk:
-                a, b = cols[i], cols[j]
-                both = F.col(a).isNotNull() & F.col(b).isNotNull()
-                xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-                if i == j:
-                    r = F.when(F.stddev_samp(xa) > 0, F.lit(1.0))
-                else:
-                    r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-                aggs.append(F.coalesce(F.when(F.count(xa) >= 2, r), F.lit(0.0)).alias(f"p{i}_{j}"))
-            row = x.agg(*aggs)
-            long = row.unpivot([], [f"p{i}_{j}" for i, j in chunk], "_pair", "corr")
-            results.append(long)
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        names = F.split(F.substring(F.col("_pair"), 2, 100), "_")
-        idx_a, idx_b = names[0].cast("int"), names[1].cast("int")
-        lookup = F.array(*[F.lit(c) for c in cols])
-        one = out.select(F.get(lookup, idx_a).alias("feature_a"), F.get(lookup, idx_b).alias("feature_b"),
-                         idx_a.alias("pos_a"), idx_b.alias("pos_b"), "corr")
-        mirrored = one.where(F.col("pos_a") != F.col("pos_b")).select(
-            F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
-            F.col("pos_b").alias("pos_a"), F.col("pos_a").alias("pos_b"), "corr")
-        return _materialize(one.unionByName(mirrored))
-    finally:
-        x.unpersist()
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """The pair table has one row per feature pair (its size is fixed by the
-    feature count, not the data); build it once so the cached input can go."""
-    rows = df.collect()
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    k = len(cols)
+    if k == 0:
+        return df.sparkSession.createDataFrame(
+            [], "feature_a string, feature_b string, pos_a int, pos_b int, corr double")
+    x = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    names = [f"c{i}" for i in range(k)]
+
+    def moments(batches):
+        import numpy as np
+        import pandas as pd
+        acc = np.zeros((4, k, k))
+        for pdf in batches:
+            a = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            known = ~np.isnan(a)
+            v = np.where(known, a, 0.0)
+            m = known.astype(float)
+            acc[0] += m.T @ m
+            acc[1] += v.T @ m
+            acc[2] += (v * v).T @ m
+            acc[3] += v.T @ v
+        yield pd.DataFrame({"m": [acc.ravel().tolist()]})
+
+    partial = x.mapInPandas(moments, "m array<double>")
+    totals = (partial.select(F.posexplode("m").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")))
+    # 4 k^2 numbers come back: their count is fixed by the feature list.
+    flat = [0.0] * (4 * k * k)
+    for row in totals.collect():
+        flat[row["i"]] = row["v"]
+
+    def at(block: int, i: int, j: int) -> float:
+        return flat[(block * k + i) * k + j]
+
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            n = at(0, i, j)
+            sa, sb = at(1, i, j), at(1, j, i)
+            saa, sbb = at(2, i, j), at(2, j, i)
+            sab = at(3, i, j)
+            va = n * saa - sa * sa
+            vb = n * sbb - sb * sb
+            tol_a = 1e-12 * max(abs(n * saa), 1.0)
+            tol_b = 1e-12 * max(abs(n * sbb), 1.0)
+            if n < 2 or va <= tol_a or vb <= tol_b:
+                corr = 0.0
+            elif i == j:
+                corr = 1.0
+            else:
+                corr = max(-1.0, min(1.0, (n * sab - sa * sb) / math.sqrt(va * vb)))
+            rows.append((cols[i], cols[j], i, j, float(corr)))
+    return df.sparkSession.createDataFrame(
+        rows, "feature_a string, feature_b string, pos_a int, pos_b int, corr double")
 
 
 def correlation_matrix(spark: SparkSession, base: str, max_features: int = 15) -> DataFrame:

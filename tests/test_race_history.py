@@ -80,3 +80,25 @@ def test_team_form_ignores_entries_of_the_same_race(spark):
     assert got[(2, "B")].team_prior_avg_finish == 1.5
     assert got[(2, "A")].make_prior_win_share == 0.5
     assert got[(2, "B")].make_prior_wins is None
+
+
+def test_long_histories_split_by_season_give_the_same_features(spark, sf001):
+    from pitwall.plans.races import load_clean
+    clean = load_clean(spark, sf001)
+    single = driver_history(clean, hot_rows=None)
+    split = driver_history(clean, hot_rows=0)
+    assert split.columns == single.columns
+    a = sorted(tuple(r) for r in single.drop("status").collect())
+    b = sorted(tuple(r) for r in split.drop("status").collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert all(u == pytest.approx(v) if isinstance(u, float) else u == v for u, v in zip(x, y)), (x, y)
+
+
+def test_split_histories_follow_the_worked_example(spark):
+    rows = [{"Season": str(2020 + i // 2), "Race": str(i % 2 + 1), "Finish": str(f),
+             "Track": "Alpha Speedway" if i % 3 else "Beta Raceway"} for i, f in enumerate([1, 10, 4, 20, 2, 7, 3])]
+    clean = clean_race_rows(race_rows(spark, rows))
+    a = sorted(tuple(r) for r in driver_history(clean, hot_rows=None).drop("status").collect())
+    b = sorted(tuple(r) for r in driver_history(clean, hot_rows=0).drop("status").collect())
+    assert a == b
