@@ -155,6 +155,10 @@ def driver_history(df: DataFrame, recent=(3, 5, 10), hot_rows: int | None = HOT_
         return _windowed(flagged, recent).drop("_win", "_top5", "_top10")
     sizes = flagged.groupBy("series", "driver").agg(F.count(F.lit(1)).alias("_entries"))
     hot = sizes.where(F.col("_entries") > hot_rows).select("series", "driver")
+    # The size check is one small aggregation; only when some history is
+    # long is the split plan built at all.
+    if hot.limit(1).count() == 0:
+        return _windowed(flagged, recent).drop("_win", "_top5", "_top10")
     # The hot list has at most (rows / hot_rows) entries, a proven bound.
     hot = F.broadcast(hot)
     normal = _windowed(flagged.join(hot, ["series", "driver"], "left_anti").select(*flagged.columns), recent)
