@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.frames import UNBOUNDED, last_n, prior, running
 
 DEFAULT_REST_DAYS = 7
+# Team histories longer than this are split into calendar-year tasks.
+HOT_TEAM_ROWS = 2_000_000
 
 
 def _days(earlier, later):
@@ -24,12 +26,33 @@ def _days(earlier, later):
 
 
 def team_game_features(df: DataFrame, team: tuple[str, ...], time: str, game_id: str, home: str,
-                       rolling: Mapping[str, str], window: int = 5) -> DataFrame:
+                       rolling: Mapping[str, str], window: int = 5,
+                       hot_rows: int | None = HOT_TEAM_ROWS) -> DataFrame:
     """Add rolling means, rest, density, road-trip and days-since-home columns.
 
     ``rolling`` maps output names to input columns; each output is the mean
-    of the previous ``window`` games' non-null values.
+    of the previous ``window`` games' non-null values.  Teams with more than
+    ``hot_rows`` games are computed in calendar-year blocks (see
+    ``_blocked_features``); one small count per team finds them, and the
+    split plan is only built when there are any.
     """
+    if hot_rows is not None:
+        sizes = df.groupBy(*team).agg(F.count(F.lit(1)).alias("_games"))
+        hot = sizes.where(F.col("_games") > hot_rows).select(*team)
+        if hot.limit(1).count() > 0:
+            # At most (rows / hot_rows) teams: a bounded broadcast.
+            hot = F.broadcast(hot)
+            normal = _windowed_features(df.join(hot, list(team), "left_anti").select(*df.columns), team, time,
+                                        game_id, home, rolling, window)
+            long = _blocked_features(df.join(hot, list(team), "left_semi").select(*df.columns), team, time,
+                                     game_id, home, rolling, window)
+            return normal.unionByName(long.select(*normal.columns))
+    return _windowed_features(df, team, time, game_id, home, rolling, window)
+
+
+def _windowed_features(df: DataFrame, team: tuple[str, ...], time: str, game_id: str, home: str,
+                       rolling: Mapping[str, str], window: int) -> DataFrame:
+    """The features with one ordered pass per team."""
     order = (time, game_id)
     w = Window.partitionBy(*team).orderBy(*order)
     ts = F.col(time)
@@ -63,3 +86,94 @@ def team_game_features(df: DataFrame, team: tuple[str, ...], time: str, game_id:
             _days(F.col("_last_home"), ts)).cast("int"),
         "games_prior_7_days": F.count(F.lit(1)).over(by_day).cast("int"),
     }).drop("_rn", "_last_home", "_home_seen")
+
+
+def _blocked_features(df: DataFrame, team: tuple[str, ...], time: str, game_id: str, home: str,
+                      rolling: Mapping[str, str], window: int) -> DataFrame:
+    """The same features for very long team histories, without one task per team.
+
+    Games are blocked by calendar year.  A window over the small per-block
+    table gives each block the number of earlier games, so every game gets
+    its global index r in the team's order.  Rolling means are differences
+    of inclusive prefix sums, and the earlier games a feature needs (the
+    three previous games, the latest home game) are fetched by equi-joins
+    on (team, index), which spread a long history over many tasks.  The
+    calendar-day count runs over one row per (team, day).
+    """
+    ent = list(team)
+    ts = F.col(time)
+    is_home = F.col(home)
+    block = F.year(ts).alias("_blk")
+    x = df.withColumn("_blk", block)
+    local = Window.partitionBy(*ent, "_blk").orderBy(time, game_id)
+    local_incl = local.rowsBetween(Window.unboundedPreceding, 0)
+    measures = list(rolling.items())
+
+    blocks = x.groupBy(*ent, "_blk").agg(
+        F.count(F.lit(1)).alias("_bn"),
+        *[F.sum(src).alias(f"_bs{i}") for i, (_, src) in enumerate(measures)],
+        *[F.count(src).alias(f"_bc{i}") for i, (_, src) in enumerate(measures)])
+    earlier = Window.partitionBy(*ent).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(
+        *ent, "_blk", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_bs{i}").over(earlier), F.lit(0)).alias(f"_ps{i}") for i in range(len(measures))],
+        *[F.coalesce(F.sum(f"_bc{i}").over(earlier), F.lit(0)).alias(f"_pc{i}") for i in range(len(measures))])
+
+    def z(c):
+        return F.coalesce(c, F.lit(0))
+
+    indexed = x.join(carried, ent + ["_blk"]).withColumns({
+        "_r": F.col("_off") + F.row_number().over(local),
+        **{f"_s{i}": F.col(f"_ps{i}") + z(F.sum(src).over(local_incl)) for i, (_, src) in enumerate(measures)},
+        **{f"_c{i}": F.col(f"_pc{i}") + F.count(src).over(local_incl) for i, (_, src) in enumerate(measures)},
+    })
+    # The index of the latest home game up to each game, carried across blocks.
+    home_r = indexed.withColumn("_hr", F.when(is_home, F.col("_r")))
+    block_home = home_r.groupBy(*ent, "_blk").agg(F.max("_hr").alias("_bh"))
+    home_before = block_home.select(*ent, "_blk", F.max("_bh").over(earlier).alias("_hb"))
+    prior_local = local.rowsBetween(Window.unboundedPreceding, -1)
+    indexed = home_r.join(home_before, ent + ["_blk"]).withColumn(
+        "_last_home_r", F.greatest(F.col("_hb"), F.max("_hr").over(prior_local)))
+
+    lookup = indexed.select(*ent, "_r", ts.alias("_t"),
+                            *[F.col(f"_s{i}") for i in range(len(measures))],
+                            *[F.col(f"_c{i}") for i in range(len(measures))])
+    out = indexed
+    for k in (1, 2, 3):
+        back = lookup.select(*ent, (F.col("_r") + k).alias("_r"), F.col("_t").alias(f"_t{k}"))
+        out = out.join(back, ent + ["_r"], "left")
+    back = lookup.select(*ent, (F.col("_r") + window + 1).alias("_r"),
+                         *[F.col(f"_s{i}").alias(f"_ws{i}") for i in range(len(measures))],
+                         *[F.col(f"_c{i}").alias(f"_wc{i}") for i in range(len(measures))])
+    out = out.join(back, ent + ["_r"], "left")
+    homes = lookup.select(*ent, F.col("_r").alias("_last_home_r"), F.col("_t").alias("_home_t"))
+    out = out.join(homes, ent + ["_last_home_r"], "left")
+
+    day_no = F.datediff(F.to_date(ts), F.lit("1970-01-01"))
+    days = x.groupBy(*ent, day_no.alias("_day")).agg(F.count(F.lit(1)).alias("_dn"))
+    by_day = Window.partitionBy(*ent).orderBy("_day").rangeBetween(-7, -1)
+    days = days.select(*ent, "_day", z(F.sum("_dn").over(by_day)).alias("_d7"))
+    out = out.withColumn("_day", day_no).join(days, ent + ["_day"], "left")
+
+    cols = {}
+    for i, (name, src) in enumerate(measures):
+        known = F.col(src).isNotNull()
+        s_prev = F.col(f"_s{i}") - z(F.col(src))
+        c_prev = F.col(f"_c{i}") - known.cast("long")
+        cnt = c_prev - z(F.col(f"_wc{i}"))
+        cols[name] = F.when(cnt > 0, (s_prev - z(F.col(f"_ws{i}"))) / cnt)
+    rest = F.coalesce(_days(F.col("_t1"), ts), F.lit(DEFAULT_REST_DAYS))
+    cols.update({
+        "days_rest": rest.cast("int"),
+        "back_to_back": (rest <= 1).cast("int"),
+        "games_last_7_rows": F.least(F.col("_r") - 1, F.lit(7)).cast("int"),
+        "three_in_4": F.coalesce((_days(F.col("_t2"), ts) <= 3).cast("int"), F.lit(0)),
+        "four_in_5": F.coalesce((_days(F.col("_t3"), ts) <= 4).cast("int"), F.lit(0)),
+        "road_trip_game": F.when(is_home, F.lit(0)).otherwise(
+            F.col("_r") - F.coalesce(F.col("_last_home_r"), F.lit(0))).cast("int"),
+        "days_since_home": F.when(is_home | F.col("_home_t").isNull(), F.lit(0)).otherwise(
+            _days(F.col("_home_t"), ts)).cast("int"),
+        "games_prior_7_days": F.col("_d7").cast("int"),
+    })
+    out = out.withColumns(cols)
+    return out.select(*df.columns, *[c for c in cols])
