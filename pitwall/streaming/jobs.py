@@ -3,9 +3,10 @@ and per-team box-score features.
 
 Every job checkpoints to a folder under its output, so a stopped run resumes
 where the last committed micro-batch ended.  Aggregations keep their state
-in Spark's state store; merges into tables run in ``foreachBatch`` and
-write one versioned snapshot per micro-batch, so replaying a batch after a
-failure rewrites the same version instead of doubling rows.
+in Spark's state store and emit changed keys to a per-batch change log;
+merges into tables run in ``foreachBatch`` and write one versioned snapshot
+per micro-batch.  Either way, replaying a batch after a failure rewrites
+that batch's own output instead of doubling rows.
 """
 
 from __future__ import annotations
@@ -58,18 +59,34 @@ def run_available(stream_writer, checkpoint: str, timeout: float | None = None)
         raise q.exception()
 
 
-def _overwrite_to(path: str) -> Callable[[DataFrame, int], None]:
+def _changes_to(path: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return sink
 
 
-def _aggregate_job(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """Run a streaming aggregation in complete mode; each micro-batch writes
-    the whole (small, keyed) result as a new version."""
-    table = f"{out}/table"
-    run_available(stream.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)), f"{out}/checkpoint")
-    return latest_version(spark, table)
+def latest_per_key(spark: SparkSession, changes: str, key: list[str], schema_of: DataFrame) -> DataFrame:
+    """The current value of every key: its row from the latest micro-batch."""
+    values = [c for c in schema_of.columns if c not in key]
+    try:
+        log = spark.read.parquet(changes)
+    except Exception:
+        return spark.createDataFrame([], schema_of.schema)
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _aggregate_job(spark: SparkSession, stream: DataFrame, key: list[str], out: str) -> DataFrame:
+    """Run a streaming aggregation in update mode.
+
+    Each micro-batch writes only the keys whose aggregate changed, with
+    their full new values, into its own folder of a change log; a replayed
+    batch rewrites its own folder.  The current table is the latest row per
+    key, so the work per batch follows the changes, not the table size.
+    """
+    changes = f"{out}/changes"
+    run_available(stream.writeStream.outputMode("update").foreachBatch(_changes_to(changes)), f"{out}/checkpoint")
+    return latest_per_key(spark, changes, key, stream)
 
 
 def stream_ledger_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -79,7 +96,7 @@ def stream_ledger_totals(spark: SparkSession, base: str, out: str | None = None)
     totals = bets.groupBy("sport", utc_date(F.col("analyzed_at")).alias("day")).agg(
         F.count("bet_id").alias("bets"), F.count(F.when(F.col("is_parlay"), 1)).alias("parlays"),
         F.sum("wager_amount").cast("decimal(28,2)").alias("wagered"))
-    return _aggregate_job(spark, totals, out)
+    return _aggregate_job(spark, totals, ["sport", "day"], out)
 
 
 def _odds_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +110,7 @@ def stream_odds_latest(spark: SparkSession, base: str, out: str | None = None) -
     latest = flat.groupBy(*ODDS_KEY).agg(
         F.max_by(F.struct("fetched_at", "price", "point"), F.struct("fetched_at", "market_update")).alias("_l"),
         F.count(F.lit(1)).alias("updates"))
-    result = _aggregate_job(spark, latest, out)
+    result = _aggregate_job(spark, latest, ODDS_KEY, out)
     return result.select(*ODDS_KEY, "_l.fetched_at", "_l.price", "_l.point", "updates")
 
 
@@ -104,7 +121,7 @@ def stream_line_movement(spark: SparkSession, base: str, out: str | None = None)
     order = F.struct("fetched_at", "market_update")
     moves = flat.groupBy(*ODDS_KEY).agg(F.min_by(F.struct("price", "point"), order).alias("_o"),
                                          F.max_by(F.struct("price", "point"), order).alias("_c"))
-    result = _aggregate_job(spark, moves, out)
+    result = _aggregate_job(spark, moves, ODDS_KEY, out)
     return result.select(
         *ODDS_KEY, F.col("_o.price").alias("open_price"), F.col("_o.point").alias("open_point"),
         F.col("_c.price").alias("last_price"), F.col("_c.point").alias("last_point"),

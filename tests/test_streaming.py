@@ -41,3 +41,16 @@ def test_box_score_features_match_the_batch_job(spark, data_root, scratch):
     streamed = jobs.stream_box_scores(spark, base, out=os.path.join(scratch, "box"))
     batch = basketball.team_schedule_features(spark, base).select(*jobs.BOX_COLUMNS)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_latest_odds_match_batch_and_survive_a_rerun(spark, data_root, scratch):
+    from pitwall.plans.odds import flatten
+    base = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "odds")
+    streamed = _rows(jobs.stream_odds_latest(spark, base, out=out))
+    flat = flatten(read_table(spark, base, "odds_events"))
+    batch = flat.groupBy(*jobs.ODDS_KEY).agg(
+        F.max_by(F.struct("fetched_at", "price", "point"), F.struct("fetched_at", "market_update")).alias("_l"),
+        F.count(F.lit(1)).alias("updates")).select(*jobs.ODDS_KEY, "_l.fetched_at", "_l.price", "_l.point", "updates")
+    assert streamed == _rows(batch)
+    assert _rows(jobs.stream_odds_latest(spark, base, out=out)) == streamed
