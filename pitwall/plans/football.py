@@ -86,7 +86,9 @@ def team_divisions(refs: DataFrame) -> DataFrame:
 
 def football_games(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct game with ids, calendar, venue, division, weather and line fields."""
-    lines = read_table(spark, base, "game_lines").distinct()
+    # Exact repeats need no separate pass: they share a game id, and one row
+    # per game id is kept below.
+    lines = read_table(spark, base, "game_lines")
     refs = read_table(spark, base, "team_refs")
     venues = read_table(spark, base, "venues")
     g = lines.select(
