@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.plans.betting import best_text, ledger_lines, price, settle
 from pitwall.sources.schemas import BETS, SETTLEMENTS, SLIP_TEXTS
