@@ -129,7 +129,8 @@ def stream_line_movement(spark: SparkSession, base: str, out: str | None = None)
         (F.col("_c.point") - F.col("_o.point")).alias("point_move"))
 
 
-def stream_result_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_result_ingest(spark: SparkSession, base: str, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Result lines into an insert-only game store, whatever their arrival order.
 
     Each micro-batch quarantines its rejects and folds its parsed rows into
@@ -151,7 +152,7 @@ def stream_result_ingest(spark: SparkSession, base: str, out: str | None = None)
         _with_line(first_per_key_keep_line(rows)).write.mode("overwrite").parquet(f"{store}/v={batch_id}")
         parsed.unpersist()
 
-    lines = read_table_stream(spark, base, "result_feed")
+    lines = read_table_stream(spark, base, "result_feed", files_per_trigger)
     run_available(lines.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     return latest_version(spark, store).select(*STORE_COLUMNS)
 
@@ -174,7 +175,8 @@ BOX_COLUMNS = ["gameId", "home", "league", "teamName", "game_time", "roll_pts",
                "back_to_back", "road_trip_game"]
 
 
-def stream_box_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_box_scores(spark: SparkSession, base: str, out: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Per-team rolling box-score and schedule features kept current as box
     scores stream in, out of order and repeated.
 
@@ -209,6 +211,6 @@ def stream_box_scores(spark: SparkSession, base: str, out: str | None = None) ->
             teams, ["league", "teamName"], "left_anti").unionByName(corrected)
         merged.write.mode("overwrite").parquet(f"{feats}/v={batch_id}")
 
-    stream = read_table_stream(spark, base, "team_games")
+    stream = read_table_stream(spark, base, "team_games", files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     return latest_version(spark, feats).select(*BOX_COLUMNS)

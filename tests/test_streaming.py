@@ -54,3 +54,18 @@ def test_latest_odds_match_batch_and_survive_a_rerun(spark, data_root, scratch):
         F.count(F.lit(1)).alias("updates")).select(*jobs.ODDS_KEY, "_l.fetched_at", "_l.price", "_l.point", "updates")
     assert streamed == _rows(batch)
     assert _rows(jobs.stream_odds_latest(spark, base, out=out)) == streamed
+
+
+def test_late_box_scores_arriving_in_later_batches_correct_earlier_features(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    landed = os.path.join(scratch, "landed")
+    games = read_table(spark, base, "team_games")
+    cut = games.agg(F.expr("percentile_approx(gameId, 0.5)")).first()[0]
+    # Later games land first; the earlier half and a repeat of some rows land later.
+    parts = [games.where(F.col("gameDateTimeEst") >= "2015"), games.where(F.col("gameDateTimeEst") < "2015"),
+             games.where(F.col("gameId") <= cut).limit(50), games.where(F.col("gameDateTimeEst").isNull())]
+    for i, part in enumerate(parts):
+        part.write.mode("overwrite").parquet(os.path.join(landed, "team_games.parquet", f"arrival={i}"))
+    streamed = jobs.stream_box_scores(spark, landed, out=os.path.join(scratch, "box"), files_per_trigger=1)
+    batch = basketball.team_schedule_features(spark, base).select(*jobs.BOX_COLUMNS)
+    assert _rows(streamed) == _rows(batch)
