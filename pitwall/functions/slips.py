@@ -63,6 +63,11 @@ def normalize_text(text: Column) -> Column:
         t = F.regexp_replace(t, r"(?i)\b" + word.replace(" ", " ") + r"\b", word)
     for letters, digit in CONFUSABLE_DIGITS:
         t = F.regexp_replace(t, r"([+\-$]) *[" + letters + r"](\d)", "$1" + digit + "$2")
+    # Inside amounts and dates too: a confusable letter right after a digit,
+    # a currency sign or a decimal point, and not followed by a letter.
+    for _ in range(2):
+        for letters, digit in CONFUSABLE_DIGITS:
+            t = F.regexp_replace(t, r"([\d$.])[" + letters + r"](?![A-Za-z])", "$1" + digit)
     t = F.regexp_replace(t, r"[^\w\s+\-$.,:@()/]", " ")
     t = F.regexp_replace(t, r"[ \t]+", " ")
     t = F.regexp_replace(t, r" *\n *", "\n")

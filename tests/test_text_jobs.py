@@ -85,3 +85,18 @@ def test_html_tables_ragged_rows_and_duplicate_headers(spark):
     assert len(recs) == 2
     assert recs[0].record == {"driver": "Ann Driver", "rank": "3", "driver_3": "x"}
     assert recs[1].record == {"driver": "Bob", "rank": "-", "driver_3": None}
+
+
+def test_parsed_slips_recover_the_ledger_fields(spark, sf001):
+    from pitwall.plans import betting
+    parsed = betting.parsed_slips(spark, sf001)
+    ledger = betting.ledger(spark, sf001).select(
+        "slip_id", F.col("odds").alias("b_odds"), F.lower("odds_format").alias("b_fmt"),
+        F.col("wager_amount").alias("b_w"), F.col("team2").alias("b_t2"), F.col("is_parlay").alias("b_par"))
+    j = parsed.join(ledger, "slip_id")
+    n = j.count()
+    american = j.where("b_fmt = 'american'")
+    assert j.where("is_parlay = b_par").count() / n >= 0.95
+    assert j.where("wager_amount = b_w").count() / n >= 0.9
+    assert american.where("odds = b_odds").count() / american.count() >= 0.9
+    assert j.where("team2 = b_t2").count() / n >= 0.85
