@@ -257,7 +257,7 @@ def parsed_slips(spark: SparkSession, base: str) -> DataFrame:
     return slips.withColumns(slip_fields(F.col("normalized")))
 
 
-SLIP_COLUMNS = ["slip_id", "is_parlay", "parlay_legs", "team1", "team2", "odds", "odds_format", "wager_amount",
+SLIP_COLUMNS = ["slip_id", "is_parlay", "bet_type", "parlay_legs", "team1", "team2", "odds", "odds_format", "wager_amount",
                 "potential_win", "game_time_text", "game_date", "sport"]
 
 
@@ -274,19 +274,3 @@ def parse_parlay_legs(spark: SparkSession, base: str) -> DataFrame:
     keep = F.col("player_name").isNotNull() & (F.col("bet_description").isNotNull() | F.col("stat_value").isNotNull())
     return legs.where(keep).select("slip_id", "line_no", "player_name", "bet_description", "stat_type",
                                    "stat_value", "stat_operator")
-
-
-def analyze_bet_slips(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The slip job: choose, repair and parse each slip's text, price it, and
-    append the analysed slips to a ledger snapshot."""
-    out = out or shared_dir(spark, "analysed_slips")
-    slips = parsed_slips(spark, base)
-    bets = slips.select(
-        F.col("slip_id").alias("bet_id"), "slip_id", F.current_timestamp().alias("analyzed_at"), "sport",
-        F.when(F.col("is_parlay"), "Parlay").alias("bet_type"), "odds_format", "odds", "wager_amount",
-        "potential_win", "team1", "team2", F.col("is_parlay"), "parlay_legs", "game_date")
-    priced = price(bets).select("slip_id", "sport", "is_parlay", "parlay_legs", "team1", "team2", "odds",
-                                "wager_amount", "potential_win", "implied", "payout", "ev", "kelly",
-                                "recommendation", "confidence", "analyzed_at")
-    priced.write.mode("append").parquet(out)
-    return spark.read.parquet(out)

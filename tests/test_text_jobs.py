@@ -92,7 +92,8 @@ def test_parsed_slips_recover_the_ledger_fields(spark, sf001):
     parsed = betting.parsed_slips(spark, sf001)
     ledger = betting.ledger(spark, sf001).select(
         "slip_id", F.col("odds").alias("b_odds"), F.lower("odds_format").alias("b_fmt"),
-        F.col("wager_amount").alias("b_w"), F.col("team2").alias("b_t2"), F.col("is_parlay").alias("b_par"))
+        F.col("wager_amount").alias("b_w"), F.col("team2").alias("b_t2"), F.col("is_parlay").alias("b_par"),
+        F.col("bet_type").alias("b_type"))
     j = parsed.join(ledger, "slip_id")
     n = j.count()
     american = j.where("b_fmt = 'american'")
@@ -100,3 +101,4 @@ def test_parsed_slips_recover_the_ledger_fields(spark, sf001):
     assert j.where("wager_amount = b_w").count() / n >= 0.9
     assert american.where("odds = b_odds").count() / american.count() >= 0.9
     assert j.where("team2 = b_t2").count() / n >= 0.85
+    assert j.where("bet_type = b_type").count() / n >= 0.9
