@@ -279,7 +279,9 @@ def _trend_measures(fin: Column, n_name: str) -> list[Column]:
 
 def _levels(df: DataFrame, keys: Sequence[str], levels: Mapping[str, Column | None],
             n_name: str) -> DataFrame:
-    """One aggregation over grouping sets: the overall level plus one per bucket."""
+    """All levels in one aggregation: each row is counted once per level (the
+    overall level and one bucket per other level), which is a grouping-sets
+    aggregation with partial aggregation before the shuffle."""
     fin = F.col("finishing_position")
     bucket_cols = {name: (c.cast("string") if c is not None else F.lit(None).cast("string"))
                    for name, c in levels.items()}
