@@ -45,3 +45,26 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     """Long ``(ids..., name, value)`` rows, one per column, values cast to text."""
     return df.select(*ids, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         list(ids), list(columns), name, value)
+
+
+def ordered_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_num",
+                  partitions: int | None = None) -> DataFrame:
+    """The 1-based position of every row in a total order, computed without
+    gathering the rows into one task.
+
+    Rows are range-partitioned on the order and sorted within partitions, so
+    a row's place is its place inside its partition plus the number of rows
+    in earlier partitions.  Those counts form a table with one row per
+    partition, which is the only part that is broadcast.  ``order`` must be
+    total (end it with a unique key).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_oid", F.monotonically_increasing_id()))
+    ranged = ranged.withColumns({"_opid": F.shiftright("_oid", 33),
+                                 "_olocal": F.col("_oid").bitwiseAND(F.lit((1 << 33) - 1)) + 1})
+    counts = ranged.groupBy("_opid").agg(F.count(F.lit(1)).alias("_on"))
+    earlier = Window.orderBy("_opid").rowsBetween(UNBOUNDED, -1)
+    offsets = counts.select("_opid", F.coalesce(F.sum("_on").over(earlier), F.lit(0)).alias("_ooff"))
+    out = ranged.join(F.broadcast(offsets), "_opid")
+    return out.withColumn(name, F.col("_ooff") + F.col("_olocal")).drop("_oid", "_opid", "_olocal", "_ooff")

@@ -14,7 +14,7 @@ from pitwall.functions.betting import (clamp, expected_value, gross_payout, impl
                                        kelly_fraction, net_odds, odds_kind)
 from pitwall.functions.slips import detect_sport as detect_sport_col
 from pitwall.functions.slips import leg_fields, normalize_text, slip_fields
-from pitwall.operators.frames import count_if
+from pitwall.operators.frames import count_if, ordered_index
 from pitwall.session import shared_dir
 from pitwall.sources.tables import read_table
 
@@ -187,14 +187,14 @@ def ledger_lines(bets: DataFrame) -> DataFrame:
 def export_ledger_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the ledger as one CSV file with a header and return its lines.
 
-    One file means one writer: the lines are sorted by bet id and written
-    by a single task, the only single-task step of the export.
+    Line numbers come from a distributed ordered index; only writing the
+    single file is done by one task, because one file has one writer.
     """
     out = out or shared_dir(spark, "ledger_csv")
     lines = ledger_lines(ledger(spark, base))
     header = spark.createDataFrame([(-1, ",".join(CSV_COLUMNS))], "bet_id long, line string")
-    numbered = header.unionByName(lines).select(
-        F.row_number().over(Window.orderBy("bet_id")).cast("long").alias("line_no"), "line")
+    numbered = ordered_index(header.unionByName(lines), ["bet_id"], "line_no").select(
+        F.col("line_no").cast("long").alias("line_no"), "line")
     numbered.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(out)
     return numbered
 

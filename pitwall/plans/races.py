@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import clean_name, parse_int, strip
 from pitwall.functions.tracks import track_flags
-from pitwall.operators.frames import count_if, latest_by, unpivot_columns
+from pitwall.operators.frames import count_if, latest_by, ordered_index, unpivot_columns
 from pitwall.operators.race_history import driver_history, team_make_form
 from pitwall.session import shared_dir
 from pitwall.sources.schemas import RACE_ENTRIES
@@ -256,11 +256,9 @@ def team_leaderboard(spark: SparkSession, base: str, series: str | None = None,
              .agg(F.sort_array(F.collect_list("driver")).alias("first_drivers")))
     board = (stats.where(F.col("entries") >= min_entries)
              .join(counts, "team_name").join(first, "team_name"))
-    # The board has one row per team: ranking it needs one ordered pass
-    # over a table whose size is the number of teams, not of entries.
-    rank = F.row_number().over(Window.orderBy(F.col("wins").desc(), F.col("team_name")))
-    return board.select("team_name", "entries", "wins", "avg_finish", "driver_count",
-                        "first_drivers", rank.alias("rank"))
+    ranked = ordered_index(board, [F.col("wins").desc(), F.col("team_name")], "rank")
+    return ranked.select("team_name", "entries", "wins", "avg_finish", "driver_count",
+                         "first_drivers", F.col("rank").cast("int").alias("rank"))
 
 
 def _trend_measures(fin: Column, n_name: str) -> list[Column]:

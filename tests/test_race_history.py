@@ -102,3 +102,12 @@ def test_split_histories_follow_the_worked_example(spark):
     a = sorted(tuple(r) for r in driver_history(clean, hot_rows=None).drop("status").collect())
     b = sorted(tuple(r) for r in driver_history(clean, hot_rows=0).drop("status").collect())
     assert a == b
+
+
+def test_ordered_index_matches_a_global_row_number(spark):
+    from pyspark.sql import Window
+    from pitwall.operators.frames import ordered_index
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("g"))
+    got = ordered_index(df.repartition(9), [F.col("g"), F.col("k").desc()], partitions=6)
+    want = df.withColumn("row_num", F.row_number().over(Window.orderBy(F.col("g"), F.col("k").desc())))
+    assert sorted(got.select("k", "g", "row_num").collect()) == sorted(want.select("k", "g", "row_num").collect())
