@@ -68,3 +68,32 @@ def ordered_index(df: DataFrame, order: Sequence[Column | str], name: str = "row
     offsets = counts.select("_opid", F.coalesce(F.sum("_on").over(earlier), F.lit(0)).alias("_ooff"))
     out = ranged.join(F.broadcast(offsets), "_opid")
     return out.withColumn(name, F.col("_ooff") + F.col("_olocal")).drop("_oid", "_opid", "_olocal", "_ooff")
+
+
+def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """For every row, the sum of ``value`` over rows of its group that come
+    earlier in ``order`` (which must be unique within the group).
+
+    Like ``ordered_index`` this never gathers a whole group into one task:
+    rows are range-partitioned on (group, order), each partition sums its
+    own rows, and a table with one row per (partition, group) carries the
+    totals of earlier partitions in.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    keys = [*group, *order]
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_spid", F.spark_partition_id()))
+    local = Window.partitionBy("_spid", *group).orderBy(*order).rowsBetween(UNBOUNDED, -1)
+    with_local = ranged.withColumn("_slocal", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    totals = ranged.groupBy("_spid", *group).agg(F.sum(value).alias("_stot"))
+    earlier = Window.partitionBy(*group).orderBy("_spid").rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select(F.col("_spid").alias("_sp2"), *[F.col(g).alias(f"_sg_{g}") for g in group],
+                            F.coalesce(F.sum("_stot").over(earlier), F.lit(0)).alias("_soff"))
+    # Null-safe on the group keys: a null group is a group like any other.
+    cond = F.col("_spid") == F.col("_sp2")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_sg_{g}"))
+    out = with_local.join(offsets, cond, "left")
+    return (out.withColumn(name, F.coalesce(F.col("_soff"), F.lit(0)) + F.col("_slocal"))
+            .drop("_spid", "_sp2", "_slocal", "_soff", *[f"_sg_{g}" for g in group]))

@@ -51,3 +51,22 @@ def test_sufficiency_score_example(spark):
                                 "dataset string, target string, class string, count long, pct double")
     r = score_of(cov, bal, {"nfl": True}).first()
     assert (r.score, r.rating, r.high_missing) == (70, "MODERATE", 12)
+
+
+def test_exact_auc_with_ties_matches_brute_force(spark):
+    import random
+    from pitwall.operators.metrics import auc_by_group
+    rnd = random.Random(5)
+    rows = [("a" if i % 3 else "b", rnd.randint(0, 1), float(rnd.randint(0, 40)) / 40) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    got = {r.g: r.auc for r in auc_by_group(df.repartition(7), "g", "y", "s").collect()}
+
+    def brute(sample):
+        pos = [s for _, y, s in sample if y == 1]
+        neg = [s for _, y, s in sample if y == 0]
+        wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+        return wins / (len(pos) * len(neg))
+
+    assert got["a"] == pytest.approx(brute([r for r in rows if r[0] == "a"]))
+    assert got["b"] == pytest.approx(brute([r for r in rows if r[0] == "b"]))
+    assert got[None] == pytest.approx(brute(rows))
