@@ -69,3 +69,16 @@ def test_late_box_scores_arriving_in_later_batches_correct_earlier_features(spar
     streamed = jobs.stream_box_scores(spark, landed, out=os.path.join(scratch, "box"), files_per_trigger=1)
     batch = basketball.team_schedule_features(spark, base).select(*jobs.BOX_COLUMNS)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_line_movement_matches_batch(spark, data_root, scratch):
+    from pitwall.plans.odds import flatten
+    base = os.path.join(data_root, "odd")
+    streamed = _rows(jobs.stream_line_movement(spark, base, out=os.path.join(scratch, "moves")))
+    flat = flatten(read_table(spark, base, "odds_events")).where(F.col("fetched_at") < F.col("commence_time"))
+    order = F.struct("fetched_at", "market_update")
+    agg = flat.groupBy(*jobs.ODDS_KEY).agg(F.min_by(F.struct("price", "point"), order).alias("o"),
+                                           F.max_by(F.struct("price", "point"), order).alias("c"))
+    batch = agg.select(*jobs.ODDS_KEY, F.col("o.price"), F.col("o.point"), F.col("c.price"), F.col("c.point"),
+                       F.col("c.price") - F.col("o.price"), F.col("c.point") - F.col("o.point"))
+    assert streamed == _rows(batch)
