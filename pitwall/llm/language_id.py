@@ -70,7 +70,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(sample: list[tuple[str, bytes, float]], epochs: int = 4, rate: float = 0.5, seed: int = 5) -> LanguageModel:
+def train(sample: list[tuple[str, bytes, float]], steps: int = 20_000, rate: float = 0.5, seed: int = 5) -> LanguageModel:
     """Stochastic gradient descent over (language, text, weight) rows; every
     fifth row is kept back to calibrate probabilities and rejection."""
     languages = sorted({lang for lang, _, _ in sample})
@@ -81,9 +81,8 @@ def train(sample: list[tuple[str, bytes, float]], epochs: int = 4, rate: float =
     rows = [(languages.index(lang), np.unique(subwords(folded(text)), return_counts=True)) for lang, text, _ in sample]
     rows = [(lang, places, (times / times.sum()).astype(np.float32)) for lang, (places, times) in rows if len(places)]
     held, learned = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
-    steps = epochs * len(learned)
-    for step in range(steps):
-        if step % max(1, len(learned)) == 0:
+    for step in range(steps if learned else 0):
+        if step % len(learned) == 0:
             order = rng.permutation(len(learned))
         lang, places, share = learned[order[step % len(learned)]]
         mean = share @ table[places]
