@@ -70,7 +70,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(sample: list[tuple[str, bytes, float]], steps: int = 20_000, rate: float = 0.5, seed: int = 5) -> LanguageModel:
+def train(sample: list[tuple[str, bytes, float]], steps: int = 12_000, rate: float = 0.2, seed: int = 5) -> LanguageModel:
     """Stochastic gradient descent over (language, text, weight) rows; every
     fifth row is kept back to calibrate probabilities and rejection."""
     languages = sorted({lang for lang, _, _ in sample})
