@@ -65,7 +65,7 @@ def _locate(phrases: Phrases, coded: list[np.ndarray]) -> list[tuple[np.ndarray,
     covered = np.zeros(len(words) + 1, np.int64)
     items: list[set[int]] = [set() for _ in coded]
     if len(origin):
-        index = TextIndex(words[origin])
+        index = TextIndex(words[origin], len(phrases.codes))
         low, high = index.search(phrases.table)
         hit = np.flatnonzero(high > low)
         times = (high - low)[hit]

@@ -58,17 +58,18 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 
 class TextIndex:
-    """The FM-index of ``text``: words as numbers from 1, runs ended by 0."""
+    """The FM-index of ``text``: words as numbers from 1 to ``words``, runs
+    ended by 0."""
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, words: int):
         order = suffix_order(text)
         self.before = text[order - 1]
-        bits = max(1, int(text.max()).bit_length())
+        bits = max(1, words.bit_length())
         self.matrix = WaveletMatrix(self.before, bits)
         counts = np.bincount(text, minlength=(1 << bits) + 1)
         # In sorted order the suffixes of a word start here; in the matrix its run starts elsewhere.
-        words = np.arange(1 << bits)
-        self.shift = np.r_[0, np.cumsum(counts)][:1 << bits] - self.matrix.descend(words, np.zeros(1 << bits, np.int64))
+        codes = np.arange(1 << bits)
+        self.shift = np.r_[0, np.cumsum(counts)][:1 << bits] - self.matrix.descend(codes, np.zeros(1 << bits, np.int64))
         # The first word of a run is always kept, so no walk leaves its run.
         kept = (order % SAMPLED == 0) | (self.before == 0)
         self.position = np.where(kept, order, -1)
