@@ -19,7 +19,7 @@ from pitwall.llm.rows import Rows
 from pitwall.llm.text_index import TextIndex
 
 WINDOW = 10  # words in a phrase
-INDEX_WORDS = 1 << 20  # a shard's index holds about this many words; a text is never split
+INDEX_WORDS = 1 << 19  # a shard's index holds about this many words; a text is never split
 BLOCK_WORDS = 2_000_000  # benchmark words that tasks hold at once
 # A-Z to a-z; every other ASCII character but digits and a-z parts words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))

@@ -78,8 +78,11 @@ def train(sample: list[tuple[str, bytes, float]], steps: int = 12_000, rate: flo
     table = rng.normal(0, 0.1, (TABLE, WIDTH)).astype(np.float32)
     layer = np.zeros((WIDTH, len(languages)), np.float32)
     model = LanguageModel(languages, table @ layer, 1.0, 0.0)
-    rows = [(languages.index(lang), np.unique(subwords(folded(text)), return_counts=True)) for lang, text, _ in sample]
-    rows = [(lang, places, (times / times.sum()).astype(np.float32)) for lang, (places, times) in rows if len(places)]
+    rows = []
+    for lang, text, _ in sample:
+        places, times = np.unique(subwords(folded(text)), return_counts=True)
+        if len(places):
+            rows.append((languages.index(lang), places.astype(np.uint16), (times / times.sum()).astype(np.float32)))
     held, learned = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
     for step in range(steps if learned else 0):
         if step % len(learned) == 0:
@@ -111,7 +114,7 @@ def calibrate(model: LanguageModel, logits: np.ndarray, truth: np.ndarray, lost:
     model.least = min(0.5, float(np.quantile(right, lost))) if len(right) else 0.0
 
 
-def fitted(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 1500) -> LanguageModel:
+def fitted(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 1000) -> LanguageModel:
     """A model from about ``per_language`` labelled rows of each language."""
     rows = Rows(labelled)
     known = rows.df.select(rows[lang].alias("lang"), rows[text].alias("text"))

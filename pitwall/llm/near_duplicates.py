@@ -25,7 +25,7 @@ WORDS = 5  # words in a shingle
 SIMILARITY = 0.8  # aligned shingles over all different ones
 SKETCHES = 12
 PICKS = 2  # shingles in a sketch
-CHUNK_WORDS = 1 << 19  # texts are hashed together up to this many words
+CHUNK_WORDS = 1 << 17  # texts are hashed together up to this many words
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
