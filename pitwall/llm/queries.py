@@ -27,10 +27,11 @@ def fold(parts: int) -> Column:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document; all shards have the corpus's
     mixture of sources, and row counts at most one apart."""
-    docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "source")
+    docs = read_corpus(spark, folder, "documents").select(
+        "doc_id", "text", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"))
     return sharding.stratified_shards(docs, SHARDS).select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
