@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.rows import Rows
 from pitwall.llm.tape import bucket_count, on_tape, stratum_of
 
+PHASES = 1024  # places within a row's share of its source
+
 
 def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, source: str = "source",
                       identity: Sequence[str] = ("doc_id", "text")) -> DataFrame:
@@ -31,15 +33,17 @@ def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, source:
     keyed = rows.df.withColumns({
         "t_stratum": stratum_of(rows[source]), "t_size": F.lit(1).cast("long"),
         "t_key": F.xxhash64(*[rows[c] for c in identity], F.lit(seed))})
-    # Twice the rank plus one over twice the source's rows is the middle of a
-    # row's share of (0, 1); whole numbers keep the cut into stretches exact.
-    ranked = on_tape(keyed, buckets).withColumn("s_odd", 2 * F.col("t_before") + 1).withColumn(
-        "s_stretch", F.expr(f"(s_odd * {buckets}L) div (2 * t_total)"))
+    # A row's fractional rank lies within its share of (0, 1), at a phase of its
+    # source's own: else all sources of a single row would meet in the middle.
+    # Whole numbers keep the cut into stretches exact.
+    phase = F.pmod(F.xxhash64("t_stratum", F.lit(seed)), F.lit(PHASES))
+    ranked = on_tape(keyed, buckets).withColumn("s_rank", PHASES * F.col("t_before") + phase).withColumn(
+        "s_stretch", F.expr(f"(s_rank * {buckets}L) div ({PHASES} * t_total)"))
     stretches = ranked.groupBy("s_stretch").agg(F.count(F.lit(1)).alias("s_rows"))
     earlier = Window.orderBy("s_stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stretches.select("s_stretch", F.coalesce(F.sum("s_rows").over(earlier), F.lit(0)).alias("s_offset"),
                                F.sum("s_rows").over(Window.partitionBy()).alias("s_all"))
-    inside = Window.partitionBy("s_stretch").orderBy(F.col("s_odd") / F.col("t_total"), "t_stratum", "t_key")
+    inside = Window.partitionBy("s_stretch").orderBy(F.col("s_rank") / F.col("t_total"), "t_stratum", "t_key")
     placed = (ranked.join(offsets, "s_stretch")
               .withColumn("s_place", F.col("s_offset") + F.row_number().over(inside) - 1)
               .withColumn("s_shard", F.expr(f"(s_place * {shards}L) div s_all")))

@@ -85,13 +85,13 @@ def propagated(seeds: DataFrame, links: DataFrame, turns: int = 8, damping: floa
     return ranks
 
 
-def judged(pages: DataFrame, rules: DataFrame, most: float = 0.5, url: str = "url", html: str = "html") -> DataFrame:
+def judged(pages: DataFrame, rules: DataFrame, most: float = 0.4, url: str = "url", html: str = "html") -> DataFrame:
     """Every row with ``host``, ``path``, ``rule`` and ``verdict``.
 
     Where no rule fits, a host is blocked if more than ``most`` of the rank
-    it has is distrust.  A host's rank also counts its pages that no rule
-    fits, as neither trusted nor blocked.  Addresses that are null or have no ``://`` have an empty host and path
-    and are allowed, as nothing is known against them.  Null pages have no
+    it has is distrust.  A host's rank also counts its pages that no rule fits,
+    as neither trusted nor blocked.  Addresses that are null or have no ``://``
+    have an empty host and path, and are allowed.  Null pages have no
     links.  Repeated rows count apart.  An empty table gives an empty result.
     Existing columns of these names are replaced.
     """
