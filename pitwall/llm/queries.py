@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import (contamination, language_id, licenses, mixing, near_duplicates, quality_rules, sharding,
                          token_counts, toxicity, url_filter)
-from pitwall.llm.rows import read_corpus
+from pitwall.llm.rows import read_corpus, thinned
 
 SHARDS = 8
+LABELS = 24_000  # labelled documents that a classifier may learn from
 HOST_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
@@ -99,6 +100,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     out of training."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     labels = read_corpus(spark, folder, "labels").where(fold(5) != 0).select("doc_id", "toxic")
-    scored = toxicity.scored(docs, toxicity.fitted(docs.join(labels, "doc_id")))
+    # Labels are thinned before they meet the texts, which thus stay where they are.
+    chosen = F.broadcast(thinned(labels, "doc_id", LABELS))
+    scored = toxicity.scored(docs, toxicity.fitted(docs.join(chosen, "doc_id")))
     return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -74,3 +74,9 @@ def bounded_sample(df: DataFrame, label: str, text: str, per_label: int, max_lab
     for r in chosen:
         kept[r.label] = kept.get(r.label, 0) + 1
     return [(r.label, bytes(r.text), counts[r.label] / kept[r.label]) for r in chosen]
+
+
+def thinned(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, never over twice as many, chosen by their key's
+    hash: few enough to send to every executor."""
+    return df.where(unit_hash(F.col(key), F.lit(31)) < rows / max(rows, df.count())).limit(2 * rows)
