@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import shared_dir
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -47,53 +49,57 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
         list(ids), list(columns), name, value)
 
 
-def ordered_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_num",
-                  partitions: int | None = None) -> DataFrame:
+def _ranged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in the given order with ``_part`` and ``_local``, their
+    partition and 1-based place in it, stored in the shared folder.
+
+    Spark samples the partitions' boundaries anew for every use of a
+    range-partitioned frame; stored, each row keeps the place it has.
+    """
+    path = shared_dir(df.sparkSession, "ranged")
+    number = F.monotonically_increasing_id()
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_number", number)
+    ranged.write.parquet(path)
+    stored = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    return stored.withColumns({"_part": F.shiftright("_number", 33),
+                               "_local": F.col("_number").bitwiseAND(F.lit((1 << 33) - 1)) + 1}).drop("_number")
+
+
+def ordered_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_num") -> DataFrame:
     """The 1-based position of every row in a total order, computed without
     gathering the rows into one task.
 
-    Rows are range-partitioned on the order and sorted within partitions, so
-    a row's place is its place inside its partition plus the number of rows
-    in earlier partitions.  Those counts form a table with one row per
+    A row's place is its place inside its range partition plus the number of
+    rows in earlier partitions.  Those counts form a table with one row per
     partition, which is the only part that is broadcast.  ``order`` must be
     total (end it with a unique key).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_oid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumns({"_opid": F.shiftright("_oid", 33),
-                                 "_olocal": F.col("_oid").bitwiseAND(F.lit((1 << 33) - 1)) + 1})
-    counts = ranged.groupBy("_opid").agg(F.count(F.lit(1)).alias("_on"))
-    earlier = Window.orderBy("_opid").rowsBetween(UNBOUNDED, -1)
-    offsets = counts.select("_opid", F.coalesce(F.sum("_on").over(earlier), F.lit(0)).alias("_ooff"))
-    out = ranged.join(F.broadcast(offsets), "_opid")
-    return out.withColumn(name, F.col("_ooff") + F.col("_olocal")).drop("_oid", "_opid", "_olocal", "_ooff")
-
-
-def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
-               partitions: int | None = None) -> DataFrame:
+    ranged = _ranged(df, order)
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(UNBOUNDED, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
+def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """For every row, the sum of ``value`` over rows of its group that come
     earlier in ``order`` (which must be unique within the group).
 
     Like ``ordered_index`` this never gathers a whole group into one task:
-    rows are range-partitioned on (group, order), each partition sums its
-    own rows, and a table with one row per (partition, group) carries the
-    totals of earlier partitions in.
+    each range partition on (group, order) sums its own rows, and a table with
+    one row per (partition, group) carries the totals of earlier ones in.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    keys = [*group, *order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_spid", F.spark_partition_id()))
-    local = Window.partitionBy("_spid", *group).orderBy(*order).rowsBetween(UNBOUNDED, -1)
-    with_local = ranged.withColumn("_slocal", F.coalesce(F.sum(value).over(local), F.lit(0)))
-    totals = ranged.groupBy("_spid", *group).agg(F.sum(value).alias("_stot"))
-    earlier = Window.partitionBy(*group).orderBy("_spid").rowsBetween(UNBOUNDED, -1)
-    offsets = totals.select(F.col("_spid").alias("_sp2"), *[F.col(g).alias(f"_sg_{g}") for g in group],
-                            F.coalesce(F.sum("_stot").over(earlier), F.lit(0)).alias("_soff"))
+    ranged = _ranged(df, [*group, *order])
+    local = Window.partitionBy("_part", *group).orderBy("_local").rowsBetween(UNBOUNDED, -1)
+    summed = ranged.withColumn("_inside", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    totals = ranged.groupBy("_part", *group).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select(F.col("_part").alias("_of_part"), *[F.col(g).alias(f"_of_{g}") for g in group],
+                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     # Null-safe on the group keys: a null group is a group like any other.
-    cond = F.col("_spid") == F.col("_sp2")
+    same = F.col("_part") == F.col("_of_part")
     for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_sg_{g}"))
-    out = with_local.join(offsets, cond, "left")
-    return (out.withColumn(name, F.coalesce(F.col("_soff"), F.lit(0)) + F.col("_slocal"))
-            .drop("_spid", "_sp2", "_slocal", "_soff", *[f"_sg_{g}" for g in group]))
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return (summed.join(offsets, same, "left").withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col("_inside"))
+            .drop("_part", "_local", "_of_part", "_inside", "_offset", *[f"_of_{g}" for g in group]))
