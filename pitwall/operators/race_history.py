@@ -19,8 +19,6 @@ from pitwall.operators.frames import last_n, prior
 RACE_ORDER = ("year", "race_num")
 DEFAULT_FINISH = 20.0
 DEFAULT_BEST_FINISH = 40
-# Driver histories longer than this are split into per-season tasks.
-HOT_HISTORY_ROWS = 2_000_000
 
 
 def _flags(df: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def _finish(races, wins, top5, top10, fin_sum, fin_n, t_races, t_wins, t_sum, t_
 
 
 def _windowed(df: DataFrame, recent) -> DataFrame:
-    """History with one ordered pass per driver (the common case)."""
+    """History with one ordered pass per driver."""
     fin = F.col("finishing_position")
     career = prior(("series", "driver"), RACE_ORDER)
     track = prior(("series", "driver", "track"), RACE_ORDER)
@@ -69,102 +67,9 @@ def _windowed(df: DataFrame, recent) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _blocked(df: DataFrame, recent) -> DataFrame:
-    """History of very long driver histories, split into one task per season.
-
-    Each (driver, season) block sums its own rows; a window over the small
-    per-block table carries in the totals of all earlier seasons, and a
-    window inside the block adds the earlier races of the same season.
-    """
-    fin = F.col("finishing_position")
-    ent = ["series", "driver"]
-
-    def carried(keys):
-        blocks = df.groupBy(*keys, "year").agg(
-            F.count(F.lit(1)).alias("_n"), F.sum("_win").alias("_w"), F.sum("_top5").alias("_t5"),
-            F.sum("_top10").alias("_t10"), F.sum(fin).alias("_fs"), F.count(fin).alias("_fn"),
-            F.min(fin).alias("_fm"))
-        w = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-        return blocks.select(*keys, "year", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before")
-                                              for c in ("_n", "_w", "_t5", "_t10", "_fs", "_fn")],
-                             F.min("_fm").over(w).alias("_fm_before"))
-
-    career_in = carried(ent)
-    track_in = carried(ent + ["track"]).select(
-        *ent, "track", "year", *[F.col(f"{c}_before").alias(f"_trk{c}") for c in ("_n", "_w", "_fs", "_fn", "_fm")])
-    rows = df.join(career_in, ent + ["year"], "left").join(track_in, ent + ["track", "year"], "left")
-
-    local = Window.partitionBy(*ent, "year").orderBy("race_num").rowsBetween(Window.unboundedPreceding, -1)
-    local_t = Window.partitionBy(*ent, "track", "year").orderBy("race_num").rowsBetween(Window.unboundedPreceding, -1)
-
-    def z(c):
-        return F.coalesce(c, F.lit(0))
-
-    def least_known(a, b):
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
-
-    with_history = rows.withColumns(_finish(
-        F.col("_n_before") + F.count(F.lit(1)).over(local),
-        F.col("_w_before") + z(F.sum("_win").over(local)),
-        F.col("_t5_before") + z(F.sum("_top5").over(local)),
-        F.col("_t10_before") + z(F.sum("_top10").over(local)),
-        F.col("_fs_before") + z(F.sum(fin).over(local)),
-        F.col("_fn_before") + F.count(fin).over(local),
-        F.col("_trk_n") + F.count(F.lit(1)).over(local_t),
-        F.col("_trk_w") + z(F.sum("_win").over(local_t)),
-        F.col("_trk_fs") + z(F.sum(fin).over(local_t)),
-        F.col("_trk_fn") + F.count(fin).over(local_t),
-        least_known(F.col("_trk_fm"), F.min(fin).over(local_t)),
-        {}))
-    if recent:
-        # Last-n means as differences of prefix sums: with the driver's
-        # global row index r (earlier seasons' rows plus the row's place in
-        # its season), the mean of rows r-n .. r-1 needs the prefix at
-        # r-n-1, fetched by an equi-join on (driver, index).
-        incl = Window.partitionBy(*ent, "year").orderBy("race_num").rowsBetween(Window.unboundedPreceding, 0)
-        fin_known = fin.isNotNull().cast("long")
-        indexed = with_history.withColumns({
-            "_r": F.col("_n_before") + F.row_number().over(Window.partitionBy(*ent, "year").orderBy("race_num")),
-            "_s": F.col("_fs_before") + z(F.sum(fin).over(incl)),
-            "_c": F.col("_fn_before") + F.sum(fin_known).over(incl),
-        })
-        prefix = indexed.select(*ent, "_r", "_s", "_c")
-        out = indexed.withColumns({"_s_prev": F.col("_s") - z(fin), "_c_prev": F.col("_c") - fin_known})
-        for n in recent:
-            back = prefix.select(*ent, (F.col("_r") + n + 1).alias("_r"), F.col("_s").alias(f"_s{n}"),
-                                 F.col("_c").alias(f"_c{n}"))
-            out = out.join(back, ent + ["_r"], "left")
-            cnt = F.col("_c_prev") - z(F.col(f"_c{n}"))
-            total = F.col("_s_prev") - z(F.col(f"_s{n}"))
-            out = out.withColumn(f"avg_finish_last_{n}",
-                                 F.when(cnt > 0, total / cnt).otherwise(F.lit(DEFAULT_FINISH)))
-        with_history = out
-    return with_history.drop(*[c for c in with_history.columns if c.startswith("_") and c not in df.columns])
-
-
-def driver_history(df: DataFrame, recent=(3, 5, 10), hot_rows: int | None = HOT_HISTORY_ROWS) -> DataFrame:
-    """Career, same-track and recent-form statistics before each entry.
-
-    Drivers whose history exceeds ``hot_rows`` entries are computed in
-    per-season blocks so that no single task holds one driver's whole
-    history; everyone else takes one ordered pass.  The split needs one
-    small aggregation (entries per driver) to find the long histories.
-    """
-    flagged = _flags(df)
-    if hot_rows is None:
-        return _windowed(flagged, recent).drop("_win", "_top5", "_top10")
-    sizes = flagged.groupBy("series", "driver").agg(F.count(F.lit(1)).alias("_entries"))
-    hot = sizes.where(F.col("_entries") > hot_rows).select("series", "driver")
-    # The size check is one small aggregation; only when some history is
-    # long is the split plan built at all.
-    if hot.limit(1).count() == 0:
-        return _windowed(flagged, recent).drop("_win", "_top5", "_top10")
-    # The hot list has at most (rows / hot_rows) entries, a proven bound.
-    hot = F.broadcast(hot)
-    normal = _windowed(flagged.join(hot, ["series", "driver"], "left_anti").select(*flagged.columns), recent)
-    long = _blocked(flagged.join(hot, ["series", "driver"], "left_semi").select(*flagged.columns), recent)
-    cols = normal.columns
-    return normal.unionByName(long.select(*cols)).drop("_win", "_top5", "_top10")
+def driver_history(df: DataFrame, recent=(3, 5, 10)) -> DataFrame:
+    """Career, same-track and recent-form statistics before each entry."""
+    return _windowed(_flags(df), recent).drop("_win", "_top5", "_top10")
 
 
 def team_make_form(df: DataFrame) -> DataFrame:

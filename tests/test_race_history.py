@@ -82,32 +82,18 @@ def test_team_form_ignores_entries_of_the_same_race(spark):
     assert got[(2, "B")].make_prior_wins is None
 
 
-def test_long_histories_split_by_season_give_the_same_features(spark, sf001):
-    from pitwall.plans.races import load_clean
-    clean = load_clean(spark, sf001)
-    single = driver_history(clean, hot_rows=None)
-    split = driver_history(clean, hot_rows=0)
-    assert split.columns == single.columns
-    a = sorted(tuple(r) for r in single.drop("status").collect())
-    b = sorted(tuple(r) for r in split.drop("status").collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert all(u == pytest.approx(v) if isinstance(u, float) else u == v for u, v in zip(x, y)), (x, y)
-
-
-def test_split_histories_follow_the_worked_example(spark):
-    rows = [{"Season": str(2020 + i // 2), "Race": str(i % 2 + 1), "Finish": str(f),
-             "Track": "Alpha Speedway" if i % 3 else "Beta Raceway"} for i, f in enumerate([1, 10, 4, 20, 2, 7, 3])]
-    clean = clean_race_rows(race_rows(spark, rows))
-    a = sorted(tuple(r) for r in driver_history(clean, hot_rows=None).drop("status").collect())
-    b = sorted(tuple(r) for r in driver_history(clean, hot_rows=0).drop("status").collect())
-    assert a == b
-
-
 def test_ordered_index_matches_a_global_row_number(spark):
     from pyspark.sql import Window
     from pitwall.operators.frames import ordered_index
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("g"))
-    got = ordered_index(df.repartition(9), [F.col("g"), F.col("k").desc()], partitions=6)
+    got = ordered_index(df.repartition(9), [F.col("g"), F.col("k").desc()])
     want = df.withColumn("row_num", F.row_number().over(Window.orderBy(F.col("g"), F.col("k").desc())))
     assert sorted(got.select("k", "g", "row_num").collect()) == sorted(want.select("k", "g", "row_num").collect())
+
+
+def test_numbering_and_sums_keep_their_places_with_more_columns(spark):
+    from pitwall.operators.frames import ordered_index, sum_before
+    n = 400_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.lit(1).alias("one"), F.repeat(F.lit("x"), 9).alias("extra"))
+    assert ordered_index(df, ["k"]).where("row_num != k + 1").count() == 0
+    assert sum_before(df, ["extra"], ["k"], "one", "before").where("before != k").count() == 0

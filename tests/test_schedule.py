@@ -43,18 +43,3 @@ def test_rest_counts_whole_24_hour_periods_and_rolls_skip_nulls(spark):
     assert got[1].roll_pts is None
     assert got[4].roll_pts == 105.0 and got[4].roll_ast == 30.0
     assert got[1].season == 2019
-
-
-def test_long_team_histories_split_by_year_give_the_same_features(spark, sf001):
-    base = sf001
-    from pitwall.plans.basketball import team_games
-    df = team_games(spark, base).where("game_time is not null").withColumn("season", season_of(F.col("game_time")))
-    single = team_game_features(df, TEAM, "game_time", "gameId", "home", ROLLING, hot_rows=None)
-    split = team_game_features(df, TEAM, "game_time", "gameId", "home", ROLLING, hot_rows=0)
-    assert split.columns == single.columns
-    a = sorted(tuple(r) for r in single.collect())
-    b = sorted(tuple(r) for r in split.collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert all((u is None and v is None) or (u == pytest.approx(v) if isinstance(u, float) else u == v)
-                   for u, v in zip(x, y)), (x, y)
