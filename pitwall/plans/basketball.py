@@ -106,9 +106,10 @@ def game_table(spark: SparkSession, base: str) -> DataFrame:
 def build_basketball_game_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The game job: features, paired sides, written partitioned by league."""
     out = out or shared_dir(spark, "basketball_games")
-    (game_table(spark, base).select(*GAME_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    games = game_table(spark, base).select(*GAME_COLUMNS)
+    (games.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("league").parquet(out))
-    return spark.read.parquet(out).select(*GAME_COLUMNS)
+    return spark.read.schema(games.schema).parquet(out).select(*GAME_COLUMNS)
 
 
 def home_away_splits(spark: SparkSession, base: str, season: int | None = None) -> DataFrame:

@@ -155,7 +155,8 @@ def football_game_table(spark: SparkSession, base: str, out: str | None = None)
             games.select(*cols).write.mode("overwrite").parquet(f"{out}/extracts/{name}")
     finally:
         games.unpersist()
-    return spark.read.parquet(f"{out}/games_table").select(*GAME_TABLE_COLUMNS)
+    schema = games.select(*GAME_TABLE_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{out}/games_table").select(*GAME_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------- grading

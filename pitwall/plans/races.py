@@ -185,8 +185,9 @@ def write_enhanced(df: DataFrame, out: str) -> None:
 def enhance_race_results(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The race feature job: clean, enhance and write the table by series."""
     out = out or shared_dir(spark, "enhanced_races")
-    write_enhanced(load_enhanced(spark, base).select(*ENHANCED_COLUMNS), out)
-    return spark.read.parquet(out).select(*ENHANCED_COLUMNS)
+    enhanced = load_enhanced(spark, base).select(*ENHANCED_COLUMNS)
+    write_enhanced(enhanced, out)
+    return spark.read.schema(enhanced.schema).parquet(out).select(*ENHANCED_COLUMNS)
 
 
 # ---------------------------------------------------------------- profiles

@@ -93,9 +93,12 @@ def import_lines(spark: SparkSession, lines: DataFrame, store: str, quarantine:
     """Parse lines, quarantine rejects, and append games whose key is new."""
     parsed = parse_lines(lines).persist()
     try:
-        parsed.where(F.col("status") != "ok").select("line", "sport", "source", "received_at",
-                                                     F.col("status").alias("reason")) \
-            .write.mode("append").parquet(quarantine)
+        rejected = parsed.where(F.col("status") != "ok").select("line", "sport", "source", "received_at",
+                                                                F.col("status").alias("reason")).distinct()
+        if _exists(spark, quarantine):
+            known = spark.read.schema(rejected.schema).parquet(quarantine)
+            rejected = rejected.exceptAll(known)
+        rejected.write.mode("append").parquet(quarantine)
         fresh = first_per_key(best_source_rows(parsed.where(F.col("status") == "ok"), ranks))
         if _exists(spark, store):
             current = spark.read.parquet(store).select(*GAME_KEY)

@@ -33,7 +33,7 @@ def extract_links(spark: SparkSession, base: str, site: str = SITE_BASE,
                   suffixes: Sequence[str] = REPORT_SUFFIXES) -> DataFrame:
     """Distinct race report links found in stored pages, made absolute."""
     pages = read_table(spark, base, "race_pages")
-    hrefs = pages.select(F.explode(F.regexp_extract_all("html", F.lit(r"""href\s*=\s*["']([^"']*)["']"""), 1))
+    hrefs = pages.select(F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']([^"']*)["']"""), 1))
                          .alias("href"))
     pattern = r"/\d{4}/\d{2}/\d{2}/.*-(" + "|".join(suffixes) + ")/"
     links = hrefs.where(F.col("href").rlike(pattern)).select(

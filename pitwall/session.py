@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured
     if not sc.getCheckpointDir():
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-ckpt-"))
     return sc.getCheckpointDir()
 

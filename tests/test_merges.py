@@ -21,7 +21,7 @@ def test_import_rerun_adds_nothing_and_prefers_the_best_source(spark, scratch):
     assert [(r.team1, r.source) for r in first] == [("A", "official"), ("X", "community")]
     again = sorted(import_lines(spark, _lines(spark, rows), store, quarantine).collect())
     assert again == first
-    assert spark.read.parquet(quarantine).count() == 2
+    assert spark.read.parquet(quarantine).count() == 1
 
 
 def test_merging_the_same_updates_twice_is_stable(spark):
