@@ -1,7 +1,9 @@
 """Recognised bet-slip text: repair, field parsing and leg parsing.
 
-Everything here is a chain of JVM-side regular expressions, so parsing runs
-inside whole-stage code generation with no Python on the executors.
+A slip is read line by line, as it is printed: a heading with the kind of
+bet, the legs of a parlay, the fixture, the price, and money behind a label.
+All steps are built-in functions over the array of lines, so nothing runs in
+Python on the executors.
 """
 
 from __future__ import annotations
@@ -11,11 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Betting words that recognition often gets in mixed case.
-KEYWORDS = ("PARLAY", "SGP", "WAGER", "TO WIN", "SELECTION", "TOUCHDOWN", "RUSHING", "RECEIVING", "PASSING")
+# Letters that recognition puts in place of digits, and the digits.
+LETTERS, DIGITS = "OoIlSsZz", "00115522"
 
-# Letters read in place of a digit right after a sign or currency symbol.
-CONFUSABLE_DIGITS = (("Oo", "0"), ("IiLl", "1"), ("Ss", "5"), ("Zz", "2"))
+# Words that headings and labels consist of; they are printed in capitals.
+HEADING_WORDS = ("LEG", "LEGS", "PARLAY", "SGP", "MONEYLINE", "SPREAD", "TOTAL", "PLAYER", "PROP", "WAGER", "RISK", "STAKE",
+                 "TO", "WIN", "PAYS", "RETURNS")
+
+# Labels in front of the money that is risked, and of the money to be won.
+STAKE_LABELS = ("WAGER", "RISK", "STAKE", "BET")
+RETURN_LABELS = ("TO WIN", "PAYS", "RETURNS", "WIN")
+
+# The kind of bet by a word of the heading; parlays come first.
+BET_KINDS = (("PARLAY", "Parlay"), ("SGP", "Parlay"), ("MONEYLINE", "Moneyline"), ("SPREAD", "Spread"), ("TOTAL", "Total"),
+             ("PROP", "Player Prop"))
 
 # Keyword groups tested in order; the first group with a hit names the sport.
 SPORT_KEYWORDS = (
@@ -26,60 +37,28 @@ SPORT_KEYWORDS = (
     ("NASCAR", ("NASCAR", "DAYTONA", "TALLADEGA", "SPEEDWAY")),
 )
 
-# Leg markets, first match wins.
-LEG_MARKETS = (
-    r"ANY\s+TIME\s+TOUCHDOWN\s+SCORER",
-    r"ALT\s+RUSHING\s+YDS",
-    r"ALT\s+RECEIVING\s+YDS",
-    r"ALT\s+PASSING\s+YDS",
-    r"OVER|UNDER",
-    r"TOUCHDOWN",
-    r"RECEPTIONS",
-    r"RUSHING\s+YARDS",
-    r"RECEIVING\s+YARDS",
-)
+FIXTURE = r"(?i)\s(?:@|at|vs\.?)\s"  # parts the away team from the home team
+LEG = r"^(\p{Lu}[\p{L}'.]*\p{Ll} \p{Lu}[\p{L}'.]*\p{Ll}) (?:(\d+(?:\.\d+)?)(\+) )?(\p{L}[\p{L} /]*)$"
 
-# Bet types named on a slip, tested in order after the parlay markers.
-BET_TYPE_WORDS = (
-    ("Moneyline", ("MONEYLINE", "MONEY LINE")),
-    ("Spread", ("SPREAD",)),
-    ("Total", ("TOTAL", "OVER/UNDER")),
-    ("Player Prop", ("PLAYER PROP", "PROP")),
-)
 
-WAGER_PATTERNS = (
-    r"WAGER[:\s]*\$(\d+(?:\.\d{2})?)",
-    r"PLACE\s+\$(\d+(?:\.\d{2})?)\s+BET",
-    r"\$(\d+(?:\.\d{2})?)\s*(?:BONUS|BET|WAGER)",
-)
-WIN_PATTERNS = (
-    r"TO\s+WIN[:\s]*\$(\d+(?:\.\d{2})?)",
-    r"WIN[:\s]*\$(\d+(?:\.\d{2})?)",
-)
+def _repaired_word(word: Column) -> Column:
+    """A word made of digits and look-alike letters is a number."""
+    number = word.rlike(rf"^[$+-]?[\d{LETTERS}.,:/-]*\d[\d{LETTERS}.,:/-]*\+?$")
+    return (F.when(number, F.translate(word, LETTERS, DIGITS))
+            .when(F.upper(word).isin(*HEADING_WORDS, *[f"{w}:" for w in HEADING_WORDS]), F.upper(word)).otherwise(word))
 
 
 def normalize_text(text: Column) -> Column:
-    """Repair recognised text while keeping its lines and digits."""
-    t = F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")
-    t = F.regexp_replace(t, r"(\s*\n\s*)+", "\n")
-    t = F.regexp_replace(t, r"([+-]) *(\d)", "$1$2")
-    t = F.regexp_replace(t, r"(\d) *([+-])", "$1$2")
-    t = F.regexp_replace(t, r"\$ *(\d)", "\\$$1")
-    t = F.regexp_replace(t, r"(\d) *\$", "$1")
-    t = F.regexp_replace(t, r"(\w+) *@ *(\w+)", "$1 @ $2")
-    for word in KEYWORDS:
-        t = F.regexp_replace(t, r"(?i)\b" + word.replace(" ", " ") + r"\b", word)
-    for letters, digit in CONFUSABLE_DIGITS:
-        t = F.regexp_replace(t, r"([+\-$]) *[" + letters + r"](\d)", "$1" + digit + "$2")
-    # Inside amounts and dates too: a confusable letter right after a digit,
-    # a currency sign or a decimal point, and not followed by a letter.
-    for _ in range(2):
-        for letters, digit in CONFUSABLE_DIGITS:
-            t = F.regexp_replace(t, r"([\d$.])[" + letters + r"](?![A-Za-z])", "$1" + digit)
-    t = F.regexp_replace(t, r"[^\w\s+\-$.,:@()/]", " ")
-    t = F.regexp_replace(t, r"[ \t]+", " ")
-    t = F.regexp_replace(t, r" *\n *", "\n")
-    return F.regexp_replace(t, r"^\s+|\s+$", "")
+    """Repair recognised text while keeping its lines.
+
+    Stray symbols go, a sign or currency symbol joins its number, numbers get
+    their digits back, and heading words their capitals.
+    """
+    plain = F.regexp_replace(text, r"[^\p{L}\p{N}\s$@+.,:/'()-]", " ")
+    joined = F.regexp_replace(plain, rf"([$+-])[ \t]+(?=[{LETTERS}]?\d)", "$1")
+    lines = F.transform(F.split(joined, r"\n"), lambda line: F.array_join(
+        F.transform(F.filter(F.split(line, r"\s+"), lambda w: w != ""), _repaired_word), " "))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def detect_sport(text: Column, groups: Sequence = SPORT_KEYWORDS) -> Column:
@@ -93,65 +72,64 @@ def detect_sport(text: Column, groups: Sequence = SPORT_KEYWORDS) -> Column:
     return expr.otherwise("Unknown")
 
 
-def _first_group(text: Column, patterns: Sequence[str]) -> Column:
-    found = [F.nullif(F.regexp_extract(text, p, 1), F.lit("")) for p in patterns]
-    return F.coalesce(*found)
+def _money_behind(lines: Column, labels: Sequence[str]) -> Column:
+    """The amount in the first line that starts with one of the labels."""
+    label = rf"^(?i)(?:{'|'.join(labels)})\b[^\d$]*\$?"
+    amounts = F.transform(F.filter(lines, lambda line: line.rlike(label + r"\d")),
+                          lambda line: F.regexp_extract(line, label + r"([\d,]+(?:\.\d+)?)", 1))
+    return F.replace(F.get(amounts, 0), F.lit(","), F.lit("")).try_cast("decimal(18,2)")
 
 
 def slip_fields(text: Column) -> dict[str, Column]:
     """Parlay flag and legs, teams, odds, wager, amount to win and game time."""
-    upper = F.upper(text)
-    is_parlay = upper.contains("PARLAY") | upper.contains("SGP")
-    legs_said = F.nullif(F.regexp_extract(upper, r"(\d+)\s*(?:LEG|SELECTION)", 1), F.lit("")).try_cast("int")
-    selections = F.size(F.regexp_extract_all(upper, F.lit("SELECTION"), 0))
-    plus = F.array_max(F.transform(F.regexp_extract_all(text, F.lit(r"\+(\d{3,4})\b"), 1),
-                                   lambda x: x.try_cast("double")))
-    minus = F.nullif(F.regexp_extract(text, r"-(\d{3,4})\b", 1), F.lit("")).try_cast("double")
-    odds = F.coalesce(plus, -minus)
-    wager = F.coalesce(_first_group(upper, WAGER_PATTERNS),
-                       F.nullif(F.regexp_extract(text, r"\$(\d+\.\d{2})\b", 1), F.lit("")))
-    to_win = _first_group(upper, WIN_PATTERNS)
-    team_pattern = r"([A-Z][A-Za-z ]+?) *(?:@|\bAT\b|\bVS\b\.?) *([A-Z][A-Za-z ]+)"
-    bet_type = F.when(is_parlay, "Parlay")
-    for name, words in BET_TYPE_WORDS:
-        cond = F.lit(False)
-        for w in words:
-            cond = cond | upper.contains(w)
-        bet_type = bet_type.when(cond, name)
+    lines = F.split(text, r"\n")
+    words = F.split(F.upper(text), r"\s+")
+    kind = F.lit(None).cast("string")
+    for word, name in reversed(BET_KINDS):
+        kind = F.when(F.array_contains(words, word), name).otherwise(kind)
+    is_parlay = F.coalesce(kind == "Parlay", F.lit(False))
+    # The number in front of LEG; else as many legs as there are lines of that form.
+    before_leg = F.filter(F.transform(words, lambda w, i: F.when(w.startswith("LEG"), F.get(words, i - 1)).try_cast("int")),
+                          lambda n: n.isNotNull())
+    leg_lines = F.size(F.filter(lines, lambda line: line.rlike(LEG)))
+    # American odds carry a sign and have three digits or more.
+    prices = F.transform(F.filter(words, lambda w: w.rlike(r"^[+-]\d{3,}(\.\d+)?$")), lambda w: w.try_cast("double"))
+    odds = F.array_max(prices)
+    teams = F.split(F.get(F.filter(lines, lambda line: line.rlike(FIXTURE)), 0), FIXTURE, 2)
+    stamps = F.filter(lines, lambda line: line.rlike(r"^\d{4}-\d\d-\d\d"))
+    clock = F.regexp_extract(text, r"(?i)\b(\d\d?:\d\d ?(?:[ap]m)?) ?[cemp][ds]?t\b", 1)
     return {
         "is_parlay": is_parlay,
-        "bet_type": bet_type,
-        "parlay_legs": F.when(is_parlay, F.coalesce(legs_said, F.when(selections > 0, selections))),
-        "team1": F.nullif(F.trim(F.regexp_extract(text, team_pattern, 1)), F.lit("")),
-        "team2": F.nullif(F.trim(F.regexp_extract(text, team_pattern, 2)), F.lit("")),
+        "bet_type": kind,
+        "parlay_legs": F.when(is_parlay, F.coalesce(F.get(before_leg, 0), F.nullif(leg_lines, F.lit(0)))),
+        "team1": F.trim(F.get(teams, 0)),
+        "team2": F.trim(F.get(teams, 1)),
         "odds": odds,
         "odds_format": F.when(odds.isNotNull(), F.lit("American")),
-        "wager_amount": wager.try_cast("decimal(18,2)"),
-        "potential_win": to_win.try_cast("decimal(18,2)"),
-        "game_time_text": F.nullif(F.regexp_extract(
-            text, r"(?i)(\d{1,2}:\d{2}(?:AM|PM)?)\s*(?:CT|ET|PT|MT)", 1), F.lit("")),
-        "game_date": F.nullif(F.regexp_extract(text, r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2})", 1), F.lit(""))
-        .try_cast("timestamp"),
+        "wager_amount": _money_behind(lines, STAKE_LABELS),
+        "potential_win": _money_behind(lines, RETURN_LABELS),
+        "game_time_text": F.nullif(F.trim(clock), F.lit("")),
+        "game_date": F.get(stamps, 0).try_cast("timestamp"),
         "sport": detect_sport(text),
     }
 
 
 def leg_fields(line: Column) -> dict[str, Column]:
-    """Player, market, threshold and statistic of one slip line."""
-    upper = F.upper(line)
-    player = F.nullif(F.regexp_extract(line, r"([A-Z][a-z]+\s+[A-Z][a-z]+)", 1), F.lit(""))
-    market = None
-    for p in LEG_MARKETS:
-        hit = F.nullif(F.regexp_extract(upper, "(" + p + ")", 1), F.lit(""))
-        market = hit if market is None else F.coalesce(market, hit)
-    stat = F.nullif(F.regexp_extract(line, r"(\d+)\s*\+", 1), F.lit("")).try_cast("double")
-    stat_type = (F.when(upper.contains("RUSHING") | upper.contains("RUSH"), "RUSHING YARDS")
-                 .when(upper.contains("RECEIVING") | upper.contains("REC"), "RECEIVING YARDS")
-                 .when(upper.contains("PASSING") | upper.contains("PASS"), "PASSING YARDS"))
+    """Player, market, threshold and statistic of one slip line.
+
+    A leg names a player, then perhaps a threshold like ``50+``, then what is
+    bet on; other lines give nulls.
+    """
+    def part(i: int) -> Column:
+        return F.nullif(F.regexp_extract(line, LEG, i), F.lit(""))
+
+    is_leg = ~line.rlike(FIXTURE)
+    market = F.when(is_leg, F.upper(part(4)))
+    threshold = F.when(is_leg, part(2).try_cast("double"))
     return {
-        "player_name": player,
+        "player_name": F.when(is_leg, part(1)),
         "bet_description": market,
-        "stat_value": stat,
-        "stat_operator": F.when(stat.isNotNull(), F.lit("+")),
-        "stat_type": F.when(stat.isNotNull(), stat_type),
+        "stat_value": threshold,
+        "stat_operator": F.when(threshold.isNotNull(), part(3)),
+        "stat_type": F.when(threshold.isNotNull(), market),
     }
