@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,21 +21,14 @@ from pyspark.sql import types as T
 from pitwall.operators.frames import count_if
 from pitwall.plans import basketball, races
 from pitwall.session import shared_dir
+from pitwall.sources.tables import read_table
 
-# Features that would improve each sport's predictions.
-IDEAL_FEATURES = {
-    "nfl": ("weather_temperature", "weather_wind", "weather_precipitation", "home_injuries_count",
-            "away_injuries_count", "home_days_rest", "away_days_rest", "home_travel_distance",
-            "away_travel_distance", "primetime_game", "divisional_game", "home_qb_rating", "away_qb_rating"),
-    "nba": ("home_days_rest", "away_days_rest", "home_back_to_back", "away_back_to_back", "home_injuries_count",
-            "away_injuries_count", "altitude_difference", "home_travel_distance", "away_travel_distance"),
-    "nascar": ("weather_temperature", "weather_humidity", "tire_compound", "fuel_strategy", "practice_speed",
-               "qualifying_position", "recent_crashes", "pit_crew_rating"),
+# Landed columns that could become features of a dataset, by table.
+SUPPLY = {
+    "races": {"race_entries": ("S1", "S2", "Pts", "Laps", "Led"), "race_pages": ("html",)},
+    "basketball": {"player_seasons": ("age", "mp_per_game", "pts_per_game", "ast_per_game", "trb_per_game"),
+                   "odds_events": ("bookmakers",)},
 }
-# Estimated accuracy gain, in percent, of a feature by category.
-FEATURE_IMPACT = {"weather": 3.0, "injuries": 4.0, "rest_days": 2.5, "travel": 1.5, "matchup_history": 2.0,
-                  "momentum": 2.0, "player_props": 3.5}
-OTHER_IMPACT = 1.0
 
 
 @dataclass(frozen=True)
@@ -264,84 +258,69 @@ def redundant_features(spark: SparkSession, base: str, threshold: float = 0.8, t
 
 # ---------------------------------------------------------------- gaps
 
-def _gap_category(feature: Column) -> Column:
-    return (F.when(feature.contains("weather"), "weather").when(feature.contains("injur"), "injuries")
-            .when(feature.contains("rest") | feature.contains("back_to_back"), "rest_days")
-            .when(feature.contains("travel"), "travel").otherwise("other"))
+def gaps_of(spark: SparkSession, base: str, ds: Dataset) -> DataFrame:
+    """Landed columns that no feature of the dataset is named after.
+
+    The impact is the share of landed rows that have a value: a column that
+    is mostly empty could not add much.
+    """
+    known = {c.lower().replace("_", "") for c in ds.features}
+    parts = []
+    for table, columns in SUPPLY.get(ds.name, {}).items():
+        absent = [c for c in columns if not any(c.lower().replace("_", "") in k for k in known)]
+        if absent:
+            filled = read_table(spark, base, table).agg(*[
+                (100 * F.count(c) / F.greatest(F.count(F.lit(1)), F.lit(1))).alias(c) for c in absent])
+            parts.append(filled.unpivot([], absent, "feature", "estimated_impact").withColumn("category", F.lit(table)))
+    if not parts:
+        return spark.createDataFrame([], GAP_SCHEMA)
+    return reduce(DataFrame.unionByName, parts).select(
+        F.lit(ds.name).alias("dataset"), "feature", "category", "estimated_impact",
+        F.when(F.col("feature").isin("html", "bookmakers"), "needs parsing").otherwise("needs a join").alias("difficulty"))
 
 
-def gaps_of(spark: SparkSession, ds: Dataset) -> DataFrame:
-    wished = spark.createDataFrame([(f,) for f in IDEAL_FEATURES.get(ds.sport, ())], "feature string")
-    have = spark.createDataFrame([(c.lower(),) for c in ds.features], "have string")
-    w = F.regexp_replace("feature", "_", "")
-    h = F.regexp_replace("have", "_", "")
-    found = wished.join(F.broadcast(have), F.contains(h, w) | F.contains(w, h), "left_semi")
-    missing = wished.join(found, "feature", "left_anti")
-    cat = _gap_category(F.col("feature"))
-    impact = F.coalesce(F.try_element_at(
-        F.create_map(*[x for k, v in FEATURE_IMPACT.items() for x in (F.lit(k), F.lit(v))]), cat), F.lit(OTHER_IMPACT))
-    return missing.select(F.lit(ds.name).alias("dataset"), "feature", cat.alias("category"),
-                          impact.alias("estimated_impact"),
-                          F.when(F.col("feature").contains("weather"), "Medium").otherwise("Hard").alias("difficulty"))
+GAP_SCHEMA = "dataset string, feature string, category string, estimated_impact double, difficulty string"
 
 
 def feature_gaps(spark: SparkSession, base: str) -> DataFrame:
-    """Wished-for features each dataset lacks, highest estimated impact first."""
-    parts = [gaps_of(spark, d) for d in datasets(spark, base)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Landed columns each dataset makes no use of, the best filled first."""
+    gaps = reduce(DataFrame.unionByName, [gaps_of(spark, base, d) for d in datasets(spark, base)])
     rank = F.row_number().over(Window.partitionBy("dataset").orderBy(F.col("estimated_impact").desc(), "feature"))
-    return out.withColumn("rank", rank)
+    return gaps.withColumn("rank", rank)
 
 
 def quality_recommendations(spark: SparkSession, base: str, limit: int = 8) -> DataFrame:
-    """Up to eight ordered findings per dataset."""
-    ds, cov, bal = _parts(spark, base)
-    single = {d.name: len(d.targets) == 1 for d in ds}
-    scores = score_of(cov, bal, single)
-    fields = ["dataset", "_order", "category", "issue", "suggestion", "estimated_impact", "difficulty"]
-    rows = F.col("rows")
-    volume = scores.where(rows < 5000).select(
-        "dataset", F.lit(1).alias("_order"), F.lit("Data Volume").alias("category"),
-        F.when(rows < 1000, F.format_string("Only %d rows of data", rows))
-        .otherwise(F.format_string("Moderate dataset size (%d rows)", rows)).alias("issue"),
-        F.when(rows < 1000, F.lit("Add more historical seasons to improve model generalization"))
-        .otherwise(F.lit("Consider adding 2-3 more seasons of historical data")).alias("suggestion"),
-        F.when(rows < 1000, F.lit("High")).otherwise(F.lit("Medium")).alias("estimated_impact"),
-        F.lit("Easy").alias("difficulty"))
-    imbalance = scores.where(F.col("minority_pct") < 10).select(
-        "dataset", F.lit(2).alias("_order"), F.lit("Class Balance").alias("category"),
-        F.format_string("Severe imbalance: minority class is only %.1f%%", F.col("minority_pct")).alias("issue"),
-        F.lit("Weight classes by inverse frequency or oversample the minority class").alias("suggestion"),
-        F.lit("High").alias("estimated_impact"), F.lit("Easy").alias("difficulty"))
-    sparse = (cov.where(F.col("missing_pct") > 50).groupBy("dataset")
-              .agg(F.count(F.lit(1)).alias("_n"), F.slice(F.sort_array(F.collect_list("feature")), 1, 3).alias("_f")))
-    missing = sparse.select(
-        "dataset", F.lit(3).alias("_order"), F.lit("Data Quality").alias("category"),
-        F.format_string("%d features have >50%% missing values", F.col("_n")).alias("issue"),
-        F.concat(F.lit("Consider dropping or imputing: "), F.array_join("_f", ", ")).alias("suggestion"),
-        F.lit("Medium").alias("estimated_impact"), F.lit("Easy").alias("difficulty"))
-    gaps = [gaps_of(spark, d) for d in ds]
-    gap = gaps[0]
-    for g in gaps[1:]:
-        gap = gap.unionByName(g)
-    gap_rank = F.row_number().over(Window.partitionBy("dataset").orderBy(F.col("estimated_impact").desc(), "feature"))
-    top_gaps = gap.withColumn("_r", gap_rank).where(F.col("_r") <= 3).select(
-        "dataset", (F.lit(3) + F.col("_r")).alias("_order"), F.lit("Missing Features").alias("category"),
-        F.concat(F.lit("Missing: "), F.initcap(F.regexp_replace("feature", "_", " "))).alias("issue"),
-        F.format_string("Adding this could improve accuracy by ~%.1f%%", F.col("estimated_impact")).alias("suggestion"),
-        F.format_string("~%.1f%% accuracy improvement", F.col("estimated_impact")).alias("estimated_impact"),
-        "difficulty")
-    rolling = (cov.groupBy("dataset").agg(count_if(F.col("feature").contains("roll")).alias("_n"))
-               .where(F.col("_n") == 0).select(
-        "dataset", F.lit(7).alias("_order"), F.lit("Feature Engineering").alias("category"),
-        F.lit("No rolling average features detected").alias("issue"),
-        F.lit("Add 5-game rolling averages for key stats").alias("suggestion"),
-        F.lit("~3-5% accuracy improvement").alias("estimated_impact"), F.lit("Medium").alias("difficulty")))
-    allf = volume.select(*fields)
-    for part in (imbalance, missing, top_gaps, rolling):
-        allf = allf.unionByName(part.select(*fields))
-    prio = F.row_number().over(Window.partitionBy("dataset").orderBy("_order"))
-    return allf.withColumn("priority", prio).where(F.col("priority") <= limit).select(
-        "dataset", "priority", "category", "issue", "suggestion", "estimated_impact", "difficulty")
+    """Up to eight findings per dataset, each with the measure behind it.
+
+    In order: few rows, a rare class, sparse features, unused landed columns,
+    and no feature that rolls over recent events.
+    """
+    ds, coverage, balance = _parts(spark, base)
+    scores = score_of(coverage, balance, {d.name: len(d.targets) == 1 for d in ds})
+
+    def finding(rows: DataFrame, order: int, category: str, issue: Column, suggestion: str, measure: Column,
+                difficulty: str) -> DataFrame:
+        return rows.select("dataset", F.lit(order).alias("order"), F.lit(category).alias("category"), issue.alias("issue"),
+                           F.lit(suggestion).alias("suggestion"), measure.cast("double").alias("measure"),
+                           F.lit(difficulty).alias("difficulty"))
+
+    sparse = coverage.where("missing_pct > 50")
+    used = reduce(DataFrame.unionByName, [gaps_of(spark, base, d) for d in ds])
+    rolling = coverage.groupBy("dataset").agg(
+        count_if(F.col("feature").rlike("roll|last_|recent")).alias("n")).where("n = 0")
+    findings = [
+        finding(scores.where("rows < 5000"), 1, "volume", F.format_string("%d rows to learn from", F.col("rows")),
+                "load further seasons", F.col("rows"), "easy"),
+        finding(scores.where("minority_pct < 10"), 2, "imbalance",
+                F.format_string("the rarer outcome has %.1f%% of rows", F.col("minority_pct")),
+                "weight rows by outcome when training", F.col("minority_pct"), "easy"),
+        finding(sparse, 3, "missing values", F.format_string("%s is empty in %.0f%% of rows", F.col("feature"), F.col("missing_pct")),
+                "fill it at its source or leave it out", F.col("missing_pct"), "medium"),
+        finding(used, 4, "unused columns", F.format_string("%s of %s feeds no feature", F.col("feature"), F.col("category")),
+                "derive a feature from earlier events", F.col("estimated_impact"), "medium"),
+        finding(rolling, 5, "recent form", F.lit("no feature covers recent events only"),
+                "average the last few events", F.col("n"), "medium"),
+    ]
+    place = F.row_number().over(Window.partitionBy("dataset").orderBy("order", F.col("measure").desc(), "issue"))
+    return reduce(DataFrame.unionByName, findings).withColumn("priority", place).where(F.col("priority") <= limit).select(
+        "dataset", "priority", "category", "issue", "suggestion", F.col("measure").alias("estimated_impact"), "difficulty")
