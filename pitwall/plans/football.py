@@ -18,7 +18,7 @@ from pitwall.functions.text import parse_double, strip
 from pitwall.operators.elo import DEFAULT_K, elo_ratings, home_win_probability
 from pitwall.operators.frames import count_if, prior, running
 from pitwall.operators.metrics import auc_by_group, binary_metrics, regression_scores
-from pitwall.session import shared_dir
+from pitwall.session import shared_dir, stored
 from pitwall.sources.tables import read_table
 
 HOME_BONUS = 55.0
@@ -355,8 +355,9 @@ def forecast(spark: SparkSession, base: str, cutoff: _dt.date | str | None = Non
     cut = F.lit(cutoff).cast("date")
     is_played = F.col("played") & (F.col("game_date") <= cut)
     games = games.withColumn("played", F.coalesce(is_played, F.lit(False)))
-    rated = rated_games(games, k).select("league", "game_id", "elo_home_pre", "elo_away_pre",
-                                          "elo_home_post", "elo_away_post", "home_id", "away_id", "game_date")
+    # Ratings run through a league's games in order; stored, they do so once.
+    rated = stored(rated_games(games, k).select("league", "game_id", "elo_home_pre", "elo_away_pre", "elo_home_post",
+                                                "elo_away_post", "home_id", "away_id", "game_date"), "ratings")
     side_posts = rated.select("league", "game_id", "game_date", F.explode(F.array(
         F.struct(F.col("home_id").alias("team_id"), F.col("elo_home_post").alias("post")),
         F.struct(F.col("away_id").alias("team_id"), F.col("elo_away_post").alias("post")))).alias("_t"))
@@ -416,6 +417,8 @@ def _offset(c: Column, offsets: dict) -> Column:
 def total_predictions(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
     """Every game with its predicted total, scoring-mean total and over/under pick."""
     games = forecast(spark, base, cutoff)
+    # Only games that the forecast counts as played shape a team's latest form.
+    known = graded_games(spark, base).join(games.where("future").select("league", "game_id"), ["league", "game_id"], "left_anti")
     form = team_form(graded_games(spark, base)).select(
         "league", "team_id", "game_date", "game_id", "r16_pts_for", "r16_pts_against_prev",
         "r16_pts_for_prev", "offense_type", "defense_type")
@@ -423,7 +426,7 @@ def total_predictions(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
     # frames); for future games, the latest row.
     # Latest form uses the values after the last played game.
     full16 = Window.partitionBy("league", "team_id").orderBy("game_date", "game_id").rowsBetween(-15, 0)
-    latest = (team_form(graded_games(spark, base))
+    latest = (team_form(known)
               .withColumn("_pf", F.when(F.count("pts_for").over(full16) == 16, F.avg("pts_for").over(full16)))
               .withColumn("_pa", F.when(F.count("pts_against").over(full16) == 16, F.avg("pts_against").over(full16)))
               .groupBy("league", "team_id")
@@ -457,7 +460,7 @@ def total_predictions(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
         + _offset(a_off, AWAY_OFFENSE_OFFSETS) + _offset(h_def, HOME_DEFENSE_OFFSETS), 1)
     line = F.col("total_line")
     pick = (F.when(line.isNull(), F.lit(None)).when(F.col("windy"), "Under")
-            .when(predicted > line, "Over").otherwise("Under"))
+            .when(predicted > line, "Over").when(predicted <= line, "Under"))
     return j.select(
         "league", "game_id", "future", "total_line", "total_result", "elo_home", "elo_away",
         h_off.alias("home_offense_type"), h_def.alias("home_defense_type"),

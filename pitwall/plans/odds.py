@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.races import driver_profiles, load_clean
@@ -99,3 +99,38 @@ def format_display(spark: SparkSession, base: str) -> DataFrame:
         F.lit("profile").alias("kind"), "series", "driver",
         F.concat(F.format_string("%.1f", F.round("win_pct", 1)), F.lit("%")).alias("win_pct_text"))
     return odds.unionByName(profiles, allowMissingColumns=True).select(*DISPLAY_COLUMNS)
+
+
+def value_board(events: DataFrame) -> DataFrame:
+    """Every bookmaker's price against what all of them think of the outcome.
+
+    ``implied`` is the win probability at which a price is fair, ``consensus``
+    its mean over the bookmakers, ``edge`` how much less this one asks, and
+    ``best`` marks the best price.  Each event counts with its latest snapshots.
+    """
+    latest = events.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
+    # Only the nested prices go on; an event's own columns come from one of its snapshots.
+    current = events.join(latest, ["id", "fetched_at"])
+    about = current.groupBy("id").agg(F.max(F.struct("commence_time", "home_team", "away_team")).alias("event"))
+    markets = current.select("id", F.explode("bookmakers").alias("b")).select("id", "b.key", F.explode("b.markets").alias("m"))
+    prices = markets.select("id", F.col("key").alias("bookmaker"), F.col("m.key").alias("market"), F.explode("m.outcomes").alias("o"))
+    price = F.col("price")
+    implied = F.when(price > 0, 100 / (price + 100)).otherwise(F.abs(price) / (F.abs(price) + 100))
+    offers = (prices.select("id", "market", F.col("o.name").alias("outcome"), F.col("o.point").alias("point"), "bookmaker",
+                            F.col("o.price").alias("price"))
+              .where((price != 0) & ~F.isnan(price) & (F.abs(price) != float("inf"))).withColumn("implied", implied))
+    selection = ["id", "market", "outcome", "point"]
+    own = offers.groupBy(*selection, "bookmaker").agg(F.min(F.struct("implied", -price)).alias("o")).select(
+        *selection, "bookmaker", F.col("o.implied").alias("implied"), (-F.col("o.col2")).alias("price"))
+    others = Window.partitionBy(*selection)
+    board = own.withColumns({"books": F.count(F.lit(1)).over(others), "consensus": F.avg("implied").over(others),
+                             "best": F.col("implied") == F.min("implied").over(others)})
+    edge = F.col("consensus") - F.col("implied")
+    return board.join(about, "id").select(
+        F.col("id").alias("event_id"), "event.*", "market", "outcome", "point", "bookmaker", "price", "implied", "books",
+        "consensus", F.when(F.abs(edge) <= 1e-9, 0.0).otherwise(edge).alias("edge"), "best")
+
+
+def odds_value_board(spark: SparkSession, base: str) -> DataFrame:
+    """The best available price of every outcome on offer, and all others."""
+    return value_board(read_snapshots(spark, table_path(base, "odds_events")))

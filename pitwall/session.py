@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "pitwall") -> SparkSession:
@@ -67,6 +67,17 @@ def shared_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder and read back.
+
+    Later steps reread them instead of computing them again, also after the
+    loss of an executor.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path of a ``file:`` URI or plain path, else None."""
     if path.startswith("file:"):

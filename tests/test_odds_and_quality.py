@@ -70,3 +70,35 @@ def test_exact_auc_with_ties_matches_brute_force(spark):
     assert got["a"] == pytest.approx(brute([r for r in rows if r[0] == "a"]))
     assert got["b"] == pytest.approx(brute([r for r in rows if r[0] == "b"]))
     assert got[None] == pytest.approx(brute(rows))
+
+
+def test_value_board_finds_the_best_price(spark):
+    import datetime as dt
+
+    from pitwall.plans.odds import value_board
+    from pitwall.sources.schemas import ODDS_EVENTS
+    t = dt.datetime(2024, 1, 1)
+
+    def event(day, *books):
+        markets = [(name, name, t, [("h2h", t, [("Home", p, None) for p in prices])]) for name, *prices in books]
+        return ("e1", "s", "S", t, "Home", "Away", markets, t + dt.timedelta(days=day))
+    rows = [event(0, ("old", 900.0)), event(1, ("a", 100.0), ("b", -300.0, None, 0.0)), event(1, ("c", 100.0, -100.0))]
+    got = {r.bookmaker: r for r in value_board(spark.createDataFrame(rows, ODDS_EVENTS)).collect()}
+    assert set(got) == {"a", "b", "c"}
+    assert (got["b"].implied, got["b"].books, got["b"].best) == (0.75, 3, False)
+    assert got["a"].best and got["c"].best and got["c"].price == 100.0
+    assert abs(sum(r.edge for r in got.values())) < 1e-9 and abs(got["a"].edge - 1 / 12) < 1e-9
+
+
+def test_form_stops_at_the_cutoff(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from pitwall.plans import football
+    cutoff = football.graded_games(spark, tiny).where("total_result is not null").agg(
+        F.date_sub(F.max("game_date"), 40)).first()[0]
+    before = football.total_predictions(spark, tiny, cutoff).where("future and total_predicted is not null")
+    assert before.count() > 0
+    # A team's form in games after the cutoff is the same for all of them.
+    types = before.join(football.football_games(spark, tiny).select("league", "game_id", "home_id"), ["league", "game_id"])
+    per_team = types.groupBy("league", "home_id").agg(F.count_distinct("home_offense_type").alias("n"))
+    assert per_team.where("n > 1").count() == 0
