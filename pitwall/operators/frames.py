@@ -82,7 +82,7 @@ def ordered_index(df: DataFrame, order: Sequence[Column | str], name: str = "row
             .drop("_part", "_local", "_offset"))
 
 
-def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str) -> DataFrame:
     """For every row, the sum of ``value`` over rows of its group that come
     earlier in ``order`` (which must be unique within the group).
 
@@ -103,3 +103,25 @@ def sum_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value:
         same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     return (summed.join(offsets, same, "left").withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col("_inside"))
             .drop("_part", "_local", "_of_part", "_inside", "_offset", *[f"_of_{g}" for g in group]))
+
+
+def place_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """The 1-based place of every row in its group, however large the group.
+    ``order`` must be unique within the group."""
+    placed = sum_before(df.withColumn("_one", F.lit(1)), group, order, "_one", "_before")
+    return placed.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_one", "_before")
+
+
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column that has values.
+
+    Values are counted first and the counts summed in order over all tasks, so
+    no task holds a whole column.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "_column", "_value")
+    counts = values.where(F.col("_value").isNotNull()).groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    placed = sum_before(counts, ["_column"], ["_value"], "_rows", "_before")
+    totals = placed.groupBy("_column").agg(F.sum("_rows").alias("_all"))
+    # The one or two values that cover the middle of the column.
+    middle = placed.join(totals, "_column").where("2 * _before <= _all AND 2 * (_before + _rows) >= _all")
+    return {r["_column"]: r["_median"] for r in middle.groupBy("_column").agg(F.avg("_value").alias("_median")).collect()}

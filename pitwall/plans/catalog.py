@@ -3,10 +3,11 @@ approximate counts for dashboards over very large inputs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import strip
+from pitwall.operators.frames import place_in_group
 from pitwall.plans import basketball, football, races
 from pitwall.sources.tables import read_table
 
@@ -21,8 +22,7 @@ def list_entities(spark: SparkSession, base: str) -> DataFrame:
     players = (basketball.player_seasons(spark, base).where(F.col("team") != "TOT")
                .select(F.lit("player").alias("kind"), F.col("team").alias("scope"), F.col("player").alias("name")))
     names = drivers.unionByName(teams).unionByName(players).where(F.col("name").isNotNull()).distinct()
-    pos = F.row_number().over(Window.partitionBy("kind", "scope").orderBy("name"))
-    return names.withColumn("pos", pos)
+    return place_in_group(names, ["kind", "scope"], ["name"], "pos")
 
 
 def _span(df: DataFrame, source: str, column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import parse_double, strip
 from pitwall.operators.elo import DEFAULT_K, elo_ratings, home_win_probability
-from pitwall.operators.frames import count_if, prior, running
+from pitwall.operators.frames import count_if, last_n, prior, running
 from pitwall.operators.metrics import auc_by_group, binary_metrics, regression_scores
 from pitwall.session import shared_dir, stored
 from pitwall.sources.tables import read_table
@@ -283,18 +283,37 @@ def football_team_form(spark: SparkSession, base: str) -> DataFrame:
     return team_form(graded_games(spark, base)).select(*FORM_COLUMNS)
 
 
-def rolling_team_stats(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
-    """Previous-five means of each team's points for and against and margin.
+BOX_MEASURES = ("points", "yards", "first_downs", "rush_yards", "pass_yards", "turnovers")
+
 
-    The same operator takes any per-game team measure; the game lines carry
-    points only, so those are the measures rolled here.
+def box_rows(boxes: DataFrame, refs: DataFrame) -> DataFrame:
+    """Box scores as a row for each team and game, with ``BOX_MEASURES``.
+
+    Turnovers are fumbles and interceptions, null unless both are known.
+    Repeated boxes count once.
     """
-    rows = team_rows(graded_games(spark, base)).withColumn("margin", F.col("pts_for") - F.col("pts_against"))
-    w = Window.partitionBy("league", "team_id").orderBy("game_date", "game_id").rowsBetween(-window, -1)
-    return rows.select("league", "game_id", "team_id", "game_date",
-                       F.avg("pts_for").over(w).alias("roll_pts_for"),
-                       F.avg("pts_against").over(w).alias("roll_pts_against"),
-                       F.avg("margin").over(w).alias("roll_margin"))
+    def side(name: str, other: str) -> Column:
+        plain = [F.col(f"{m}_{name}").alias(m) for m in BOX_MEASURES[1:-1]]
+        return F.struct(strip(name).alias("name"), strip(other).alias("opponent"), F.lit(name == "home").alias("is_home"),
+                        F.col(f"score_{name}").alias("points"), *plain,
+                        (F.col(f"fumbles_{name}") + F.col(f"interceptions_{name}")).alias("turnovers"))
+
+    rows = boxes.withColumn("game_date", parse_schedule_date(F.col("game_date"))).select(
+        "league", "game_date", F.explode(F.array(side("home", "away"), side("away", "home"))).alias("_s"))
+    rows = rows.select("league", "game_date", "_s.*").where(F.col("game_date").isNotNull()).dropDuplicates(
+        ["league", "game_date", "name", "opponent", "is_home"])
+    named = rows.join(team_aliases(refs), ["league", "name"], "left")
+    return named.withColumn("team_id", F.coalesce("team_id", "name"))
+
+
+def rolling_team_stats(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
+    """Each team's form before every game: the means of its points, yards,
+    first downs, rushing and passing yards and turnovers over the last five
+    games with a box score.  Missing counts are left out of a mean."""
+    rows = box_rows(read_table(spark, base, "football_boxes"), read_table(spark, base, "team_refs"))
+    w = last_n(("league", "team_id"), ("game_date", "opponent", "is_home"), window)
+    return rows.select("league", "team_id", "game_date", "opponent", "is_home",
+                       *[F.avg(m).over(w).alias(f"roll_{m}") for m in BOX_MEASURES])
 
 
 def season_standings(spark: SparkSession, base: str) -> DataFrame:

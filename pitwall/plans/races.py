@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import clean_name, parse_int, strip
 from pitwall.functions.tracks import track_flags
-from pitwall.operators.frames import count_if, latest_by, ordered_index, unpivot_columns
+from pitwall.operators.frames import count_if, latest_by, ordered_index, place_in_group, unpivot_columns
 from pitwall.operators.race_history import driver_history, team_make_form
 from pitwall.session import shared_dir
 from pitwall.sources.schemas import RACE_ENTRIES
@@ -334,8 +334,8 @@ def roster_of(clean: DataFrame, min_races: int = 1, year: int | None = None) ->
     kept = (per_driver.where((F.col("starts") >= min_races) & F.col("team").isNotNull()
                              & (F.col("team") != "Unknown"))
             .join(per_season, ["series", "driver", "_last_year"]))
-    rank = F.row_number().over(Window.partitionBy("series").orderBy(F.col("starts").desc(), "driver"))
-    return kept.select("series", "driver", "team", "make", "starts", "season_starts", rank.alias("rank"))
+    ranked = place_in_group(kept, ["series"], [F.col("starts").desc(), "driver"], "rank")
+    return ranked.select("series", "driver", "team", "make", "starts", "season_starts", "rank")
 
 
 def roster(spark: SparkSession, base: str, min_races: int = 1, year: int | None = None) -> DataFrame:
@@ -383,8 +383,7 @@ def feature_values(spark: SparkSession, base: str, columns: Sequence[str] = CATE
     """Sorted distinct non-null values of each categorical column."""
     df = load_enhanced(spark, base)
     long = unpivot_columns(df, [], list(columns)).where(F.col("value").isNotNull()).distinct()
-    pos = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-    return long.select("column_name", "value", pos.alias("pos"))
+    return place_in_group(long, ["column_name"], ["value"], "pos").select("column_name", "value", "pos")
 
 
 def paginate(spark: SparkSession, base: str, season_min: int | None = None,
@@ -438,9 +437,9 @@ def _pairs_by_measure(pairs: DataFrame) -> DataFrame:
 
 def neighbour_pairs(profiles: DataFrame) -> DataFrame:
     """Each driver paired with the next driver by name in the same series."""
-    nxt = F.lead("driver").over(Window.partitionBy("series").orderBy("driver"))
-    return (profiles.select("series", F.col("driver").alias("driver_a"), nxt.alias("driver_b"))
-            .where(F.col("driver_b").isNotNull()))
+    placed = place_in_group(profiles.select("series", "driver"), ["series"], ["driver"], "place")
+    following = placed.select("series", F.col("driver").alias("driver_b"), (F.col("place") - 1).alias("place"))
+    return placed.withColumnRenamed("driver", "driver_a").join(following, ["series", "place"]).drop("place")
 
 
 def compare_profiles(spark: SparkSession, base: str, pairs: DataFrame | None = None) -> DataFrame:

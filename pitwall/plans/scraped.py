@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import parse_double, strip
 from pitwall.functions.tracks import date_from_url, track_from_url
-from pitwall.operators.frames import last_n, prior
+from pitwall.operators.frames import last_n, medians, prior
 from pitwall.plans.races import load_clean
-from pitwall.session import shared_dir
+from pitwall.session import shared_dir, stored
 from pitwall.sources.html import table_rows, zipped_rows
 from pitwall.sources.tables import read_table
 
@@ -94,16 +94,15 @@ def scrape_loop_data(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def speed_features(speed: DataFrame) -> DataFrame:
+    """Means, best finish and races per driver, and per driver and track."""
     fin = F.col("finishing_position")
-    measures = [F.avg("speed_rank").alias("avg_speed_rank"), F.avg("avg_speed_ranking").alias("avg_overall_speed_rank"),
-                F.avg(fin).alias("avg_finish")]
-    per_driver = speed.groupBy("driver").agg(*measures, F.min(fin).alias("best_finish"), F.count(fin).alias("races"))
-    per_track = speed.groupBy("driver", F.lower("track").alias("track")).agg(
-        *measures, F.lit(None).cast("int").alias("best_finish"), F.count(fin).alias("races"))
-    return per_driver.select(F.lit("driver").alias("kind"), "driver", F.lit(None).cast("string").alias("track"),
-                             "avg_speed_rank", "avg_overall_speed_rank", "avg_finish", "best_finish", "races") \
-        .unionByName(per_track.select(F.lit("driver_track").alias("kind"), "driver", "track", "avg_speed_rank",
-                                      "avg_overall_speed_rank", "avg_finish", "best_finish", "races"))
+    whole = F.grouping("track") == 1
+    rows = speed.select("driver", F.lower("track").alias("track"), "speed_rank", "avg_speed_ranking", fin)
+    return rows.groupingSets([["driver"], ["driver", "track"]], "driver", "track").agg(
+        F.when(whole, "driver").otherwise("driver_track").alias("kind"),
+        F.avg("speed_rank").alias("avg_speed_rank"), F.avg("avg_speed_ranking").alias("avg_overall_speed_rank"),
+        F.avg(fin).alias("avg_finish"), F.when(whole, F.min(fin)).alias("best_finish"), F.count(fin).alias("races")
+    ).select("kind", "driver", "track", "avg_speed_rank", "avg_overall_speed_rank", "avg_finish", "best_finish", "races")
 
 
 def driver_speed_features(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +122,7 @@ SCRAPED_TRACK = {"track_specific_avg_speed_rank": "avg_speed_rank",
 def integrate_scraped_features(spark: SparkSession, base: str) -> DataFrame:
     """Race entries with per-driver and per-track speed summaries, gaps filled
     with each column's exact median (20 or 0 when a column is empty)."""
-    feats = speed_features(speed_rankings(spark, base))
+    feats = stored(speed_features(speed_rankings(spark, base)), "speed_features")
     drv = feats.where(F.col("kind") == "driver").select(
         "driver", *[F.col(src).cast("double").alias(name) for name, src in SCRAPED_DRIVER.items()])
     trk = feats.where(F.col("kind") == "driver_track").select(
@@ -132,9 +131,9 @@ def integrate_scraped_features(spark: SparkSession, base: str) -> DataFrame:
     rows = (load_clean(spark, base).select("series", "year", "race_num", "driver", F.lower("track").alias("_track"))
             .join(drv, "driver", "left").join(trk, ["driver", "_track"], "left"))
     cols = list(SCRAPED_DRIVER) + list(SCRAPED_TRACK)
-    # Nine scalars come back to the driver; the rows stay on the executors.
-    medians = rows.agg(*[F.median(c).alias(c) for c in cols]).first().asDict()
-    fills = {c: (medians[c] if medians[c] is not None else (20.0 if c.startswith("scraped_") else 0.0))
+    rows = stored(rows, "scraped_features")
+    middle = medians(rows, cols)  # one number for each column
+    fills = {c: (middle[c] if c in middle else (20.0 if c.startswith("scraped_") else 0.0))
              for c in cols}
     return rows.select("series", "year", "race_num", "driver",
                        *[F.coalesce(F.col(c), F.lit(float(fills[c]))).alias(c) for c in cols])

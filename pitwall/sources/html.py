@@ -9,97 +9,88 @@ cleaning and typing step afterwards is a Spark expression.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLE_ROWS_SCHEMA = ("url string, fetched_at timestamp, table_no int, row_no int, cells array<string>, "
-                     "attrs array<string>")
+                     "attrs array<string>, header array<string>")
+
+
+class Table:
+    """Rows of (attribute, pieces of text) cells, and the cell now open."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[str | None, list[str]]]] = []
+        self.cell: list[str] | None = None
+
+
+class Tables(HTMLParser):
+    """A page's tables in the order they open.
+
+    A table inside a cell is a table of its own; its text also belongs to
+    the cell around it.
+    """
+
+    def __init__(self, attribute: str | None):
+        super().__init__(convert_charrefs=True)
+        self.attribute = attribute
+        self.tables: list[Table] = []
+        self.open: list[Table] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            self.tables.append(Table())
+            self.open.append(self.tables[-1])
+        elif self.open and tag == "tr":
+            self.open[-1].rows.append([])
+            self.open[-1].cell = None
+        elif self.open and self.open[-1].rows and tag in ("td", "th"):
+            self.open[-1].cell = []
+            self.open[-1].rows[-1].append((dict(attrs).get(self.attribute), self.open[-1].cell))
+
+    def handle_endtag(self, tag):
+        if self.open and tag == "table":
+            self.open.pop()
+        elif self.open and tag in ("tr", "td", "th"):
+            self.open[-1].cell = None
+
+    def handle_data(self, data):
+        for table in self.open:
+            if table.cell is not None:
+                table.cell.append(data)
+
+    def parse_marked_section(self, i, report=1):
+        """Unknown ``<![...]>`` sections are comments, as in browsers."""
+        return self.parse_bogus_comment(i)
 
 
 def table_rows(pages: DataFrame, url: str = "url", html: str = "html", fetched_at: str = "fetched_at",
                attribute: str | None = None) -> DataFrame:
-    """One row per HTML table row: its cell texts in order.
+    """One row per HTML table row: its cell texts in order, with the cells of
+    the table's first row as ``header``.
 
     With ``attribute``, ``attrs`` holds that attribute of each cell (for
     example ``data-stat``), so cells can be keyed by name instead of
     position.
     """
-    attr_name = attribute
-
-    # Self-contained: executors need only the standard library and pandas.
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from html.parser import HTMLParser
-
-        class Tables(HTMLParser):
-            def __init__(self) -> None:
-                super().__init__(convert_charrefs=True)
-                self.tables: list[list[tuple[list[str], list[str]]]] = []
-                self.depth = 0
-                self.row: tuple[list[str], list[str]] | None = None
-                self.cell: list[str] | None = None
-
-            def handle_starttag(self, tag, attrs):
-                if tag == "table":
-                    self.depth += 1
-                    if self.depth == 1:
-                        self.tables.append([])
-                elif self.depth == 1 and tag == "tr":
-                    self.row = ([], [])
-                elif self.depth == 1 and tag in ("td", "th") and self.row is not None:
-                    self.cell = []
-                    value = dict(attrs).get(attr_name) if attr_name else None
-                    self.row[1].append(value)
-
-            def handle_endtag(self, tag):
-                if tag == "table":
-                    self._close_row()
-                    self.depth = max(self.depth - 1, 0)
-                elif self.depth == 1 and tag == "tr":
-                    self._close_row()
-                elif self.depth == 1 and tag in ("td", "th"):
-                    self._close_cell()
-
-            def handle_data(self, data):
-                if self.cell is not None:
-                    self.cell.append(data)
-
-            def _close_cell(self):
-                if self.cell is not None and self.row is not None:
-                    self.row[0].append("".join(self.cell).strip())
-                self.cell = None
-
-            def _close_row(self):
-                self._close_cell()
-                if self.row is not None and self.tables:
-                    self.tables[-1].append(self.row)
-                self.row = None
-
-        for pdf in batches:
-            out = {"url": [], "fetched_at": [], "table_no": [], "row_no": [], "cells": [], "attrs": []}
-            for u, f, h in zip(pdf[url], pdf[fetched_at], pdf[html]):
-                if not isinstance(h, str):
-                    continue
-                p = Tables()
-                try:
-                    p.feed(h)
-                    p.close()
-                except Exception:
-                    continue
-                p._close_row()
-                for t_no, rows in enumerate(p.tables):
-                    for r_no, (cells, attrs) in enumerate(rows):
-                        out["url"].append(u)
-                        out["fetched_at"].append(f)
-                        out["table_no"].append(t_no)
-                        out["row_no"].append(r_no)
-                        out["cells"].append(cells)
-                        out["attrs"].append(attrs)
-            yield pd.DataFrame(out)
-
-    return pages.select(F.col(url).alias(url), F.col(fetched_at).alias(fetched_at), html).mapInPandas(
-        parse, TABLE_ROWS_SCHEMA)
+        names = [field.split()[0] for field in TABLE_ROWS_SCHEMA.split(", ")]
+        for pages_read in batches:
+            for page_url, page_time, page in pages_read.itertuples(index=False):
+                parser = Tables(attribute)
+                parser.feed(page)
+                parser.close()
+                found = []
+                for table_no, table in enumerate(parser.tables):
+                    texts = [["".join(text).strip() for _, text in row] for row in table.rows]
+                    found += [(page_url, page_time, table_no, row_no, cells, [value for value, _ in row],
+                               texts[0]) for row_no, (cells, row) in enumerate(zip(texts, table.rows))]
+                yield pd.DataFrame(found, columns=names)
+
+    return pages.where(F.col(html).isNotNull()).select(url, fetched_at, html).mapInPandas(parse, TABLE_ROWS_SCHEMA)
 
 
 def normalize_header(c):
@@ -115,16 +106,11 @@ def zipped_rows(rows: DataFrame, min_cells: int) -> DataFrame:
     ``min_cells`` cells become a map from header name to cell (missing cells
     null).  Header names are normalised and made unique with a ``_n`` suffix.
     """
-    headers = (rows.where(F.col("row_no") == 0)
-               .select("url", "fetched_at", "table_no", F.col("cells").alias("_h")))
-    sizes = rows.groupBy("url", "fetched_at", "table_no").agg(F.count(F.lit(1)).alias("_rows"))
-    body = rows.where((F.col("row_no") > 0) & (F.size("cells") >= min_cells))
-    j = body.join(headers, ["url", "fetched_at", "table_no"]).join(sizes, ["url", "fetched_at", "table_no"])
-    j = j.where((F.col("_rows") >= 2) & (F.size("_h") > 0))
-    names = F.transform("_h", lambda h: normalize_header(h))
+    j = rows.where((F.col("row_no") > 0) & (F.size("cells") >= min_cells) & (F.size("header") > 0))
+    names = F.transform("header", lambda h: normalize_header(h))
     unique = F.transform(names, lambda n, i: F.when(
         F.array_position(F.slice(names, 1, F.greatest(i, F.lit(1))), n).between(1, i), F.concat(n, F.lit("_"), (i + 1).cast("string")))
         .otherwise(n))
-    padded = F.transform(F.sequence(F.lit(0), F.size("_h") - 1), lambda i: F.get(F.col("cells"), i))
+    padded = F.transform(F.sequence(F.lit(0), F.size("header") - 1), lambda i: F.get(F.col("cells"), i))
     return j.select("url", "fetched_at", "table_no", "row_no",
                     F.map_from_arrays(unique, padded).alias("record"))

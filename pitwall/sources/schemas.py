@@ -164,6 +164,18 @@ RESULT_FEED = T.StructType([
     T.StructField("received_at", T.TimestampType(), True),
 ])
 
+FOOTBALL_BOXES = T.StructType([
+    *[T.StructField(name, T.StringType(), True) for name in ("league", "game_date", "home", "away")],
+    *[T.StructField(f"{name}_{side}", T.IntegerType(), True) for side in ("home", "away") for name in (
+        "score", "first_downs", "yards", "rush_yards", "pass_yards", "fumbles", "interceptions")],
+])
+
+SCHEDULE_PAGES = T.StructType([
+    T.StructField("url", T.StringType(), True),
+    T.StructField("fetched_at", T.TimestampType(), True),
+    T.StructField("html", T.StringType(), True),
+])
+
 SCHEMAS = {
     "race_entries": RACE_ENTRIES,
     "team_games": TEAM_GAMES,
@@ -177,4 +189,6 @@ SCHEMAS = {
     "slip_texts": SLIP_TEXTS,
     "settlements": SETTLEMENTS,
     "result_feed": RESULT_FEED,
+    "football_boxes": FOOTBALL_BOXES,
+    "schedule_pages": SCHEDULE_PAGES,
 }
