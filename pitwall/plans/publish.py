@@ -4,13 +4,15 @@ incrementally maintained enhanced table."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.plans import races
 from pitwall.session import shared_dir
-from pitwall.sources.tables import table_path
+from pitwall.sources.tables import read_if_written, table_path
 
 SNAPSHOT_FIRST_SEASON = 2012
 INCREMENTAL_COLUMNS = ["series", "year", "race_num", "driver", "finishing_position", "career_races",
@@ -19,8 +21,11 @@ INCREMENTAL_COLUMNS = ["series", "year", "race_num", "driver", "finishing_positi
 
 def publish_snapshot(spark: SparkSession, clean: DataFrame, out: str) -> DataFrame:
     """Write records, active entities and rosters as JSON Lines into a new
-    version folder, then point ``current`` at it; readers never see a mix of
-    two snapshots."""
+    version folder, then name it in ``published``.
+
+    The newest name there counts (see ``read_snapshot``).  Names are only
+    added, so readers always find one whole snapshot.
+    """
     version = uuid.uuid4().hex
     folder = f"{out}/versions/{version}"
     parts = {
@@ -30,14 +35,17 @@ def publish_snapshot(spark: SparkSession, clean: DataFrame, out: str) -> DataFra
     }
     for name, df in parts.items():
         df.write.mode("overwrite").json(f"{folder}/{name}")
-    counts = None
-    for name in parts:
-        c = spark.read.json(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    spark.createDataFrame([(version, folder)], "version string, path string").write.mode("overwrite").json(
-        f"{out}/current")
-    return counts
+    published = spark.createDataFrame([(folder,)], "path string").withColumn("published_at", F.current_timestamp())
+    published.write.mode("append").parquet(f"{out}/published")
+    counts = [read_snapshot(spark, out, name, df.schema).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("dataset"), "rows") for name, df in parts.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_snapshot(spark: SparkSession, out: str, dataset: str, schema: StructType) -> DataFrame:
+    """A dataset of the snapshot that was published last."""
+    latest = spark.read.parquet(f"{out}/published").agg(F.max_by("path", "published_at")).first()[0]
+    return spark.read.schema(schema).json(f"{latest}/{dataset}")
 
 
 def publish_json_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -49,11 +57,8 @@ def publish_json_snapshot(spark: SparkSession, base: str, out: str | None = None
 # ---------------------------------------------------------------- incremental
 
 def _state(spark: SparkSession, out: str):
-    try:
-        row = spark.read.parquet(f"{out}/_state").first()
-    except Exception:
-        return None
-    return row["as_of"] if row else None
+    state = read_if_written(spark, f"{out}/_state")
+    return state.first()["as_of"] if state is not None else None
 
 
 def enhance_incrementally(spark: SparkSession, raw: DataFrame, out: str, as_of) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import betting, models
 from pitwall.session import shared_dir
+from pitwall.sources.tables import read_if_written
 
 LEDGER_COLUMNS = ["bet_id", "slip_id", "analyzed_at", "sport", "bet_type", "is_parlay", "parlay_legs", "team1",
                   "team2", "odds", "odds_format", "wager_amount", "potential_win", "game_date", "implied", "payout",
@@ -26,11 +27,14 @@ def slip_bets(slips: DataFrame) -> DataFrame:
 def analyze_bet_slips(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Choose, repair and parse each slip's text, price it, blend the bet
     model's win probability into the verdict, and append the rows to a
-    ledger folder."""
+    ledger folder.  Slips that the ledger already has are left as they are."""
     out = out or shared_dir(spark, "analysed_slips")
     bets = slip_bets(betting.parsed_slips(spark, base))
-    model, numeric = models.saved_bet_model(spark, base)
-    blended = models.blend(betting.price(bets), models.bet_probabilities(model, numeric, bets))
+    known = read_if_written(spark, out)
+    if known is not None:
+        bets = bets.join(known.select("slip_id"), "slip_id", "left_anti")
+    model = models.current_bet_model(spark, base)
+    blended = models.blend(betting.price(bets), models.bet_probabilities(model, bets))
     rows = blended.select(*[c for c in LEDGER_COLUMNS if c not in ("ev", "confidence")],
                           F.col("final_ev").alias("ev"), F.col("final_confidence").alias("confidence"))
     rows.write.mode("append").parquet(out)

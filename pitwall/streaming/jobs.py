@@ -22,7 +22,7 @@ from pitwall.plans import basketball
 from pitwall.plans.odds import flatten
 from pitwall.plans.results import STORE_COLUMNS, parse_lines
 from pitwall.session import shared_dir
-from pitwall.sources.tables import read_table_stream
+from pitwall.sources.tables import read_if_written, read_table_stream
 
 ODDS_KEY = ["event_id", "bookmaker", "market", "outcome"]
 
@@ -68,9 +68,8 @@ def _changes_to(path: str) -> Callable[[DataFrame, int], None]:
 def latest_per_key(spark: SparkSession, changes: str, key: list[str], schema_of: DataFrame) -> DataFrame:
     """The current value of every key: its row from the latest micro-batch."""
     values = [c for c in schema_of.columns if c not in key]
-    try:
-        log = spark.read.parquet(changes)
-    except Exception:
+    log = read_if_written(spark, changes)
+    if log is None:
         return spark.createDataFrame([], schema_of.schema)
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from pitwall.plans import betting, publish, races
-from pitwall.sources.tables import table_path
+from pitwall.plans import betting, publish, races, slips
+from pitwall.sources.tables import read_table, table_path
 
 
 def _rows(df):
@@ -45,11 +45,24 @@ def test_ledger_csv_round_trips(spark, data_root, scratch):
     assert lines.where("line_no = 1").first().line.startswith("bet_id,analyzed_at,")
 
 
-def test_json_snapshot_points_at_a_complete_version(spark, data_root, scratch):
+def test_the_last_published_snapshot_is_read_whole(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "snap")
+    clean = races.load_clean(spark, base)
+    publish.publish_snapshot(spark, clean.where("series = 'none'"), out)
     counts = {r.dataset: r.rows for r in publish.publish_json_snapshot(spark, base, out=out).collect()}
-    current = spark.read.json(os.path.join(out, "current")).first()
-    for name, n in counts.items():
-        assert spark.read.json(os.path.join(current.path, name)).count() == n
-    assert counts["records"] == races.load_clean(spark, base).count()
+    assert counts["records"] == clean.count()
+    rosters = races.roster_of(clean)
+    assert _rows(publish.read_snapshot(spark, out, "rosters", rosters.schema)) == _rows(rosters)
+    assert spark.read.parquet(os.path.join(out, "published")).count() == 2
+
+
+def test_slips_are_analysed_once_and_without_a_model_if_few_bets_are_settled(spark, tiny, scratch):
+    base, out = os.path.join(scratch, "few"), os.path.join(scratch, "slips")
+    for name in ("bets", "slip_texts", "settlements"):
+        rows = read_table(spark, tiny, name)
+        (rows.limit(5) if name == "settlements" else rows).write.parquet(table_path(base, name))
+    first = slips.analyze_bet_slips(spark, base, out=out)
+    assert first.count() == first.select("slip_id").distinct().count() > 0
+    assert first.where("abs(model_prob - implied) > 1e-9").count() == 0
+    assert slips.analyze_bet_slips(spark, base, out=out).count() == first.count()
