@@ -25,6 +25,8 @@ WORDS = 5  # words in a shingle
 SIMILARITY = 0.8  # aligned shingles over all different ones
 SKETCHES = 12
 PICKS = 2  # shingles in a sketch
+SHARED = 2  # sketches that similar texts have in common at least; at a similarity of 0.8 it is 7 on average
+LEADERS = 8  # members of a bucket that the others are compared with
 CHUNK_WORDS = 1 << 17  # texts are hashed together up to this many words
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -185,47 +187,59 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _links(buckets: DataFrame, texts: DataFrame, leader: F.Column) -> DataFrame:
-    """Verified links between the members of each bucket and its leader."""
-    leaders = (buckets.groupBy("bucket").agg(F.min_by(F.struct("key", "part"), leader).alias("lead"),
-                                             F.min("part").alias("low"), F.max("part").alias("high"))
-               .where("low != high").select("bucket", "lead"))
-    pairs = (buckets.join(leaders, "bucket").where("part != lead.part")
-             .select(F.col("key").alias("a"), F.col("lead.key").alias("b")).distinct())
-    return (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("b_text")), "b")
-            .join(texts.select(F.col("key").alias("a"), F.col("text").alias("a_text")), "a")
-            .where(are_similar("a_text", "b_text")).select("a", "b"))
+def _links(buckets: DataFrame, texts: DataFrame, turn: int, leaders: int) -> DataFrame:
+    """Verified links between the members of each bucket and its leaders.
 
-
-def text_classes(texts: DataFrame, rounds: int = 2) -> DataFrame:
+    A hash picks the leaders, other ones in every turn.  Only members whose
+    ``part`` differs from a leader's are compared with it.
+    """
+    picks = [F.min_by(F.struct("key", "part"), F.xxhash64("key", "bucket", F.lit(turn), F.lit(i))) for i in range(leaders)]
+    led = (buckets.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("leads"),
+                                         F.min("part").alias("low"), F.max("part").alias("high"))
+           .where("low != high").select("bucket", "leads"))
+    pairs = (buckets.join(led, "bucket").select("key", "part", F.explode("leads").alias("lead")).where("part != lead.part")
+             .select(F.greatest("key", "lead.key").alias("a"), F.least("key", "lead.key").alias("b")).distinct())
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("sketches").alias(f"{side}_sketches")), side)
+    # Texts move only for pairs that can be similar.
+    pairs = pairs.where(F.size(F.array_intersect("a_sketches", "b_sketches")) >= SHARED).select("a", "b")
+    for side in "ba":
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"{side}_text")), side)
+    return pairs.where(are_similar("a_text", "b_text")).select("a", "b")
+
+
+def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` (MD5 of a text) and ``class`` (the smallest key of its class)
     for every text that is similar to a different one.
 
-    In each round the members of a bucket are compared with one of them, not
-    with each other: first with any, then, where a bucket still holds several
-    classes, with the one that has the most links.
+    The members of a bucket are compared with some of them, its leaders, so
+    the work grows with the members and not with their pairs.  One leader each
+    joins most copies.  Where a bucket still holds several classes, more
+    leaders follow, then leaders of finer buckets: texts that agree in a
+    second sketch, too.  These stay small where many texts share a passage.
     """
     source = texts.where(F.col("text").isNotNull())
     sketched = (source.select(text_key(F.col("text")).alias("key"), sketches_of(F.col("text").cast("binary")).alias("sketches"))
                 .where(F.col("sketches").isNotNull()).groupBy("key").agg(F.first("sketches").alias("sketches")))
-    buckets = sketched.select("key", F.explode("sketches").alias("bucket"))
+    buckets = sketched.select("key", "sketches", F.explode("sketches").alias("bucket"))
+    second = F.array_min(F.transform(F.array_remove("sketches", F.col("bucket")), lambda s: F.xxhash64(s, F.col("bucket"))))
+    buckets = buckets.select("key", "bucket", F.xxhash64("bucket", second).alias("finer"))
     # Most buckets hold a single text; only the others go on.
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket").withColumn("part", F.col("key")), "buckets")
+    buckets = stored(buckets.join(shared, "bucket"), "buckets")
     wanted = buckets.select("key").distinct()
     texts = stored(source.select(text_key(F.col("text")).alias("key"), F.col("text").cast("binary").alias("text"))
-                   .join(wanted, "key").dropDuplicates(["key"]), "texts")
-    links = stored(_links(buckets, texts, F.xxhash64("key", "bucket")), "verified")
+                   .join(wanted, "key").dropDuplicates(["key"])
+                   .withColumn("sketches", sketches_of("text")), "texts")
+    links = stored(_links(buckets.withColumn("part", F.col("key")), texts, 0, 1), "verified")
     classes = components(links)
-    for _ in range(1, rounds):
-        degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("links"))
-        apart = (buckets.drop("part").join(classes.withColumnRenamed("node", "key"), "key", "left").join(degree, "key", "left")
-                 .select("bucket", "key", F.coalesce("component", "key").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
-        more = stored(_links(apart, texts, F.struct(-F.col("links"), F.xxhash64("key", "bucket"))), "verified")
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        classes = components(links)
+    for turn, bucket in enumerate(("bucket", "finer"), 1):
+        apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
+                 .select("key", F.col(bucket).alias("bucket"), F.coalesce("component", "key").alias("part")))
+        more = stored(_links(apart, texts, turn, LEADERS), "verified")
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = components(links)
     return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
 

@@ -69,6 +69,21 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == set(found.values())
 
 
+def test_pairs_within_a_crowd_of_half_similar_texts(spark):
+    """Invented texts: all vary one passage, but only two of each family are similar."""
+    rng, passage, docs = random.Random(5), [f"w{i}" for i in range(200)], []
+    for family in range(60):
+        base = list(passage)
+        for at in rng.sample(range(0, 200, 10), 6):
+            base[at + 5] = f"f{family}"
+        docs += [" ".join(base), " ".join([*base, "end"])]
+    assert not similar(docs[0].encode(), docs[2].encode()) and similar(docs[0].encode(), docs[1].encode())
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
+    families = {i for i in range(len(docs)) if found[i] == found[i ^ 1]}
+    assert families == set(range(len(docs)))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     long_text = " ".join(f"w{i}" for i in range(30_000))
