@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import clean_name, nan_to_null
 from pitwall.operators.elo import DEFAULT_K, elo_ratings
-from pitwall.operators.frames import count_if
+from pitwall.operators.frames import count_if, prior
 from pitwall.operators.schedule import team_game_features
 from pitwall.session import shared_dir
 from pitwall.sources.tables import read_table
@@ -194,6 +194,49 @@ def head_to_head(spark: SparkSession, base: str, as_of=None, days: int = 30) ->
     return pairs.withColumn("rank", F.row_number().over(w))
 
 
+def meetings(games: DataFrame) -> DataFrame:
+    """Every game by its two teams in name order, with both sides' season
+    record before it.  ``games`` has a home row for each game."""
+    home_won = (F.col("win") == 1).cast("long")
+    at_home = F.col("teamName") < F.col("opponentTeamName")  # the first team by name
+    met = games.where(F.col("teamName") != F.col("opponentTeamName")).select(
+        "league", F.least("teamName", "opponentTeamName").alias("team_a"),
+        F.greatest("teamName", "opponentTeamName").alias("team_b"), F.col("gameId").alias("game_id"), "game_time",
+        "season", F.col("teamName").alias("home_team"),
+        F.when(at_home, F.col("teamScore")).otherwise(F.col("opponentScore")).alias("score_a"),
+        F.when(at_home, F.col("opponentScore")).otherwise(F.col("teamScore")).alias("score_b"),
+        F.when(at_home, home_won).otherwise(1 - home_won).alias("_a_won"))
+    sides = met.withColumn("_side", F.explode(F.array(
+        F.struct(F.lit("a").alias("name"), F.col("team_a").alias("team"), F.col("_a_won").alias("won")),
+        F.struct(F.lit("b").alias("name"), F.col("team_b").alias("team"), (1 - F.col("_a_won")).alias("won")))))
+    sides = sides.select("*", "_side.*").drop("_side", "_a_won")
+    earlier = prior(["league", "team", "season"], ["game_time", "game_id"])
+    counted = sides.withColumns({"_wins": F.coalesce(F.sum("won").over(earlier), F.lit(0)),
+                                 "_losses": F.coalesce(F.sum(1 - F.col("won")).over(earlier), F.lit(0))})
+    return counted.groupBy(*[c for c in met.columns if c != "_a_won"]).agg(*[
+        F.max(F.when(F.col("name") == side, F.col(f"_{record}"))).alias(f"{side}_{record}")
+        for side in "ab" for record in ("wins", "losses")])
+
+
+def head_to_head_pairs(spark: SparkSession, base: str, pairs: DataFrame | None = None, first=None, last=None) -> DataFrame:
+    """Meetings of team pairs between two dates, with the records both sides brought.
+
+    ``pairs`` names a league and two teams in either order (``league``,
+    ``team_1``, ``team_2``); without it, every pair that met is listed.
+    """
+    games = team_games(spark, base).where(F.col("home") & F.col("game_time").isNotNull())
+    met = meetings(games.withColumn("season", season_of(F.col("game_time"))))
+    if pairs is not None:
+        met = met.join(pairs.select("league", F.least("team_1", "team_2").alias("team_a"),
+                                    F.greatest("team_1", "team_2").alias("team_b")), ["league", "team_a", "team_b"], "left_semi")
+    day = F.to_date("game_time")
+    if first is not None:
+        met = met.where(day >= F.lit(first).cast("date"))
+    if last is not None:
+        met = met.where(day <= F.lit(last).cast("date"))
+    return met
+
+
 def basketball_elo_ratings(spark: SparkSession, base: str, k: float = DEFAULT_K) -> DataFrame:
     """Pre-game Elo ratings of both sides of every game, one pass per league."""
     games = game_table(spark, base)

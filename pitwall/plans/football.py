@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import parse_double, strip
-from pitwall.operators.elo import DEFAULT_K, elo_ratings, home_win_probability
+from pitwall.operators.elo import DEFAULT_K, START_RATING, elo_ratings, home_win_probability
 from pitwall.operators.frames import count_if, last_n, prior, running
 from pitwall.operators.metrics import auc_by_group, binary_metrics, regression_scores
 from pitwall.session import shared_dir, stored
@@ -244,6 +244,10 @@ def _team_type(points: Column, strong_above: bool) -> Column:
     return F.when(points > 24, high).when(points < 18, low).otherwise("neutral")
 
 
+def _rest(days: Column) -> Column:
+    return F.when(days.between(14, 20), "Bye Week").when(days < 6, "Short Week").when(days.isNotNull(), "Normal")
+
+
 def team_form(graded: DataFrame) -> DataFrame:
     rows = team_rows(graded)
     team = ("league", "team_id")
@@ -263,13 +267,13 @@ def team_form(graded: DataFrame) -> DataFrame:
         "avg_pts_against": F.avg("pts_against").over(run),
         "r16_win_rate": _full_window_mean("win", last16),
         "r16_pts_for": _full_window_mean("pts_for", last16),
+        "r16_pts_against": _full_window_mean("pts_against", last16),
         "r16_pts_for_prev": _full_window_mean("pts_for", prev16),
         "r16_pts_against_prev": _full_window_mean("pts_against", prev16),
         "season_wins": F.sum((F.col("win") == 1).cast("int")).over(season_run).cast("int"),
         "season_losses": F.sum((F.col("win") == 0).cast("int")).over(season_run).cast("int"),
         "season_ties": F.sum((F.col("win") == 0.5).cast("int")).over(season_run).cast("int"),
-        "rest": F.when(gap.between(14, 20), "Bye Week").when(gap < 6, "Short Week")
-        .when(gap.isNotNull(), "Normal"),
+        "rest": _rest(gap),
         "days_to_next": F.datediff(F.lead("game_date").over(w), F.col("game_date")),
     })
     return out.withColumns({
@@ -316,6 +320,53 @@ def rolling_team_stats(spark: SparkSession, base: str, window: int = 5) -> DataF
                        *[F.avg(m).over(w).alias(f"roll_{m}") for m in BOX_MEASURES])
 
 
+MODEL_MEANS = {"ppg5": "points", "yards5": "yards", "first_downs5": "first_downs", "turnovers5": "turnovers"}
+MODEL_COLUMNS = ["league", "game_id", "game_date", "season", "home_id", "away_id",
+                 *[f"{side}_{m}" for m in MODEL_MEANS for side in ("home", "away")],
+                 "ppg_diff5", "yards_diff5", "point_diff", "home_team_win"]
+
+
+def model_table(games: DataFrame, boxes: DataFrame, refs: DataFrame, window: int = 5) -> DataFrame:
+    """Every game with the means of both sides' latest box scores before its date.
+
+    Box scores and games are laid in one order per team: a game then takes
+    the means as they stood after the last box score before it.
+    """
+    counts = [f"{m}_{side}" for m in ("fumbles", "interceptions") for side in ("home", "away")]
+    lines = box_rows(boxes.fillna(0, counts), refs)
+    fixture = F.when(F.col("is_home"), F.struct("name", "opponent")).otherwise(
+        F.struct(F.col("opponent").alias("name"), F.col("name").alias("opponent")))
+    lines = lines.withColumn("_fixture", fixture)
+    team = ("league", "team_id")
+    recent = Window.partitionBy(*team).orderBy("game_date", "_fixture").rowsBetween(1 - window, 0)
+    means = F.struct(*[F.avg(c).over(recent).alias(m) for m, c in MODEL_MEANS.items()])
+    lines = lines.select(*team, "game_date", "_fixture", means.alias("_means"))
+    kept = ["league", "game_id", "game_date", "season", "home_id", "away_id", "score_home", "score_away"]
+    sides = games.select(*kept, F.explode(F.array(
+        F.struct(F.lit("home").alias("_side"), F.col("home_id").alias("team_id")),
+        F.struct(F.lit("away").alias("_side"), F.col("away_id").alias("team_id")))).alias("_s")).select(*kept, "_s.*")
+    # A game has no fixture here and thus precedes the box scores of its own date.
+    both = sides.unionByName(lines, allowMissingColumns=True)
+    before = F.last("_means", ignorenulls=True).over(prior(team, ("game_date", F.col("_fixture").asc_nulls_first())))
+    placed = both.withColumn("_before", before).where(F.col("game_id").isNotNull())
+    rows = placed.groupBy(*kept).agg(*[
+        F.max(F.when(F.col("_side") == side, F.col(f"_before.{m}"))).alias(f"{side}_{m}")
+        for m in MODEL_MEANS for side in ("home", "away")])
+    margin = F.col("score_home") - F.col("score_away")
+    return rows.withColumns({
+        "ppg_diff5": F.col("home_ppg5") - F.col("away_ppg5"), "yards_diff5": F.col("home_yards5") - F.col("away_yards5"),
+        "point_diff": margin, "home_team_win": (margin > 0).cast("int")}).select(*MODEL_COLUMNS)
+
+
+def football_model_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The football model job: games with both sides' recent box scores, written by league."""
+    out = out or shared_dir(spark, "football_model_table")
+    rows = model_table(football_games(spark, base), read_table(spark, base, "football_boxes"),
+                       read_table(spark, base, "team_refs"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*MODEL_COLUMNS)
+
+
 def season_standings(spark: SparkSession, base: str) -> DataFrame:
     """Per team and season: record, win/cover/over percentages and points."""
     rows = team_form(graded_games(spark, base))
@@ -359,6 +410,30 @@ def football_elo_ratings(spark: SparkSession, base: str, k: float = DEFAULT_K) -
         "league", "game_id", "elo_home_pre", "elo_away_pre", "elo_diff")
 
 
+def sides_before_games(graded: DataFrame) -> DataFrame:
+    """Both sides of every game, upcoming ones too, with the rating and form
+    they bring to it: those after their latest earlier game that was played."""
+    rated = rated_games(graded).select("league", "game_id", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_home"), F.col("elo_home_post").alias("rating")),
+        F.struct(F.lit(False).alias("is_home"), F.col("elo_away_post").alias("rating")))).alias("_r")).select(
+        "league", "game_id", "_r.*")
+    place = ["league", "game_id", "game_date", "team_id", "is_home"]
+    after = F.struct("rating", "win_rate", "r16_pts_for", "r16_pts_against", F.col("game_date").alias("day"))
+    played = team_form(graded).join(rated, ["league", "game_id", "is_home"]).select(*place, after.alias("_after"))
+    upcoming = graded.where(~F.col("played")).select("league", "game_id", "game_date", F.explode(F.array(
+        F.struct(F.col("home_id").alias("team_id"), F.lit(True).alias("is_home")),
+        F.struct(F.col("away_id").alias("team_id"), F.lit(False).alias("is_home")))).alias("_s")).select(
+        "league", "game_id", "game_date", "_s.*")
+    last = F.last("_after", ignorenulls=True).over(prior(("league", "team_id"), ("game_date", "game_id")))
+    sides = played.unionByName(upcoming, allowMissingColumns=True).withColumn("_last", last)
+    points, allowed = F.col("_last.r16_pts_for"), F.col("_last.r16_pts_against")
+    return sides.select(
+        "league", "game_id", "is_home", F.coalesce("_last.rating", F.lit(START_RATING)).alias("elo"),
+        F.col("_last.win_rate").alias("prior_win_rate"), points.alias("r16_pts_for_prev"),
+        allowed.alias("r16_pts_against_prev"), _team_type(points, True).alias("offense_type"),
+        _team_type(allowed, False).alias("defense_type"), _rest(F.datediff("game_date", "_last.day")).alias("rest"))
+
+
 def default_cutoff(games: DataFrame) -> _dt.date | None:
     """The last date with a played game."""
     return games.where(F.col("played")).agg(F.max("game_date")).first()[0]
@@ -415,6 +490,26 @@ def football_forecast_picks(spark: SparkSession, base: str, cutoff=None, out: st
     return spark.read.parquet(out)
 
 
+def backtest(picks: DataFrame, gain: float = 100 / 110) -> DataFrame:
+    """What one unit on every spread pick would have brought, per league and
+    season, per league, and in all.  A win gains ``gain`` units."""
+    home = F.col("spread_pick") == "home"
+    bets = picks.where(F.col("home_cover").isNotNull() & F.col("spread_pick").isNotNull()).select(
+        "league", "season", F.when(home, F.col("home_cover")).otherwise(1 - F.col("home_cover")).alias("credit"))
+    won, lost = count_if(F.col("credit") == 1), count_if(F.col("credit") == 0)
+    totals = bets.rollup("league", "season").agg(
+        F.count(F.lit(1)).alias("bets"), won.alias("wins"), count_if(F.col("credit") == 0.5).alias("pushes"),
+        lost.alias("losses"))
+    profit = F.lit(gain) * F.col("wins") - F.col("losses")
+    return totals.withColumns({"hit_rate": F.try_divide("wins", F.col("wins") + F.col("losses")), "profit": profit,
+                               "roi": profit / F.col("bets")})
+
+
+def backtest_football_picks(spark: SparkSession, base: str, gain: float = 100 / 110) -> DataFrame:
+    """The spread picks of all played games, settled at flat stakes."""
+    return backtest(forecast(spark, base), gain)
+
+
 def fair_american_odds(p: Column) -> Column:
     """Fair American odds of a win probability; favourites get negative odds."""
     return (F.when((p > 0.5) & (p < 1), F.lit(-100.0) * p / (F.lit(1.0) - p))

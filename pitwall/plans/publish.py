@@ -3,6 +3,7 @@ incrementally maintained enhanced table."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 
@@ -19,6 +20,14 @@ INCREMENTAL_COLUMNS = ["series", "year", "race_num", "driver", "finishing_positi
                        "career_avg_finish", "avg_finish_last_5", "team_prior_wins"]
 
 
+def snapshot_parts(clean: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "records": races.enhance(clean).where(F.col("year") >= SNAPSHOT_FIRST_SEASON),
+        "active": races.active_entities_of(clean),
+        "rosters": races.roster_of(clean, min_races=1),
+    }
+
+
 def publish_snapshot(spark: SparkSession, clean: DataFrame, out: str) -> DataFrame:
     """Write records, active entities and rosters as JSON Lines into a new
     version folder, then name it in ``published``.
@@ -28,11 +37,7 @@ def publish_snapshot(spark: SparkSession, clean: DataFrame, out: str) -> DataFra
     """
     version = uuid.uuid4().hex
     folder = f"{out}/versions/{version}"
-    parts = {
-        "records": races.enhance(clean).where(F.col("year") >= SNAPSHOT_FIRST_SEASON),
-        "active": races.active_entities_of(clean),
-        "rosters": races.roster_of(clean, min_races=1),
-    }
+    parts = snapshot_parts(clean)
     for name, df in parts.items():
         df.write.mode("overwrite").json(f"{folder}/{name}")
     published = spark.createDataFrame([(folder,)], "path string").withColumn("published_at", F.current_timestamp())
@@ -48,10 +53,29 @@ def read_snapshot(spark: SparkSession, out: str, dataset: str, schema: StructTyp
     return spark.read.schema(schema).json(f"{latest}/{dataset}")
 
 
+def snapshot_dir(spark: SparkSession, base: str) -> str:
+    """Where the snapshots of a data folder are published, run after run."""
+    return shared_dir(spark, f"json_snapshot/{hashlib.sha1(base.encode()).hexdigest()[:12]}", fresh=False)
+
+
 def publish_json_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Publish race records from 2012 on, active entities and rosters as JSON."""
-    out = out or shared_dir(spark, "json_snapshot")
-    return publish_snapshot(spark, races.load_clean(spark, base), out)
+    return publish_snapshot(spark, races.load_clean(spark, base), out or snapshot_dir(spark, base))
+
+
+def load_snapshot(spark: SparkSession, base: str, out: str | None = None) -> dict[str, DataFrame]:
+    """The ``records``, ``active`` entities and ``rosters`` published last, in
+    the types they had; without a snapshot, the same from the race results."""
+    out = out or snapshot_dir(spark, base)
+    parts = snapshot_parts(races.load_clean(spark, base))
+    if read_if_written(spark, f"{out}/published") is None:
+        return parts
+    return {name: read_snapshot(spark, out, name, df.schema) for name, df in parts.items()}
+
+
+def load_json_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The race records of the snapshot published last."""
+    return load_snapshot(spark, base, out)["records"].select(*races.ENHANCED_COLUMNS)
 
 
 # ---------------------------------------------------------------- incremental

@@ -66,3 +66,14 @@ def test_slips_are_analysed_once_and_without_a_model_if_few_bets_are_settled(spa
     assert first.count() == first.select("slip_id").distinct().count() > 0
     assert first.where("abs(model_prob - implied) > 1e-9").count() == 0
     assert slips.analyze_bet_slips(spark, base, out=out).count() == first.count()
+
+
+def test_a_snapshot_comes_back_in_its_types(spark, tiny, scratch):
+    expected = races.load_enhanced(spark, tiny).where("year >= 2012").select(*races.ENHANCED_COLUMNS).persist()
+    without = publish.load_json_snapshot(spark, tiny, out=scratch)
+    publish.publish_json_snapshot(spark, tiny, out=scratch)
+    loaded = publish.load_json_snapshot(spark, tiny, out=scratch)
+    for found in (without, loaded):
+        assert found.dtypes == expected.dtypes
+        assert found.count() == expected.count()
+        assert found.exceptAll(expected).isEmpty()
