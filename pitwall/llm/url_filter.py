@@ -62,27 +62,30 @@ def host_links(pages: DataFrame) -> DataFrame:
         "source", "target", (F.col("links") / F.col("out")).alias("share"), (F.col("links") / F.col("into")).alias("back"))
 
 
-def propagated(seeds: DataFrame, links: DataFrame, turns: int = 8, damping: float = 0.85) -> DataFrame:
+def propagated(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``trust`` and ``distrust`` of every host.
 
-    ``seeds`` has the two by ``host``; every turn passes ``damping`` of them
-    on.  Every fourth turn is stored, so that plans and recovery stay short.
+    ``seeds`` has the two by ``host``; every turn passes ``damping`` of what
+    the turn before it brought on, until all that a turn brings is below
+    ``tolerance``.  Every turn is stored, so that plans and recovery stay short.
     """
-    ranks = seeds
+    kinds = ("trust", "distrust")
+    start = seeds.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in kinds])
     if links.isEmpty():
-        return ranks.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
+        return start
     nothing = F.lit(0.0)
-    for turn in range(1, turns + 1):
-        forward = links.join(ranks, F.col("source") == F.col("host")).select(
-            F.col("target").alias("host"), (damping * F.col("trust") * F.col("share")).alias("trust"), nothing.alias("distrust"))
-        backward = links.join(ranks, F.col("target") == F.col("host")).select(
-            F.col("source").alias("host"), nothing.alias("trust"), (damping * F.col("distrust") * F.col("back")).alias("distrust"))
-        start = seeds.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-        ranks = start.unionByName(forward).unionByName(backward).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if turn % 4 == 0:
-            ranks = stored(ranks, "ranks")
-    return ranks
+    ways = links.select(F.col("source").alias("host"), F.col("target").alias("to"), F.col("share").alias("on"), nothing.alias("back")).union(
+        links.select("target", "source", nothing, "back"))
+    ranks, moving = start.withColumns({f"new_{c}": F.col(c) for c in kinds}), None
+    while moving is None or moving > tolerance:
+        brought = ways.join(ranks, "host").select(F.col("to").alias("host"), (damping * F.col("new_trust") * F.col("on")).alias("trust"),
+                                                  (damping * F.col("new_distrust") * F.col("back")).alias("distrust"))
+        brought = brought.withColumns({f"new_{c}": F.col(c) for c in kinds})
+        before = ranks.withColumns({f"new_{c}": nothing for c in kinds})
+        ranks = stored(before.unionByName(brought).groupBy("host").agg(
+            *[F.sum(c).alias(c) for k in kinds for c in (k, f"new_{k}")]), "ranks")
+        moving = ranks.agg(F.sum(F.col("new_trust") + F.col("new_distrust"))).first()[0] or 0.0
+    return ranks.select("host", *kinds)
 
 
 def judged(pages: DataFrame, rules: DataFrame, most: float = 0.4, url: str = "url", html: str = "html") -> DataFrame:

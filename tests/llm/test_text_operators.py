@@ -118,6 +118,17 @@ def test_pages_by_rule_and_by_links(spark):
     assert by[None] == by["nothing"] == ("", "", None, "allow") and len(found) == len(rows)
 
 
+def test_distrust_fades_along_a_chain_of_hosts(spark):
+    """Each host links to the one before it; the first has 10 blocked pages, the others 5 undecided ones."""
+    rows = [(f"http://h0.bad/{i}", "") for i in range(10)]
+    rows += [(f"http://h{k}.com/{i}", f'<a href="http://h{k - 1}.{"bad" if k == 1 else "com"}/">x</a>')
+             for k in range(1, 11) for i in range(5)]
+    found = url_filter.judged(spark.createDataFrame(rows, "url string, html string"), url_filter.rule_table(spark, [("block", "bad/")]))
+    blocked = {r.host for r in found.where("verdict = 'block'").collect()}
+    distrust = [10 * 0.15 * 0.85 ** k for k in range(11)]
+    assert blocked == {"h0.bad"} | {f"h{k}.com" for k in range(1, 11) if distrust[k] > 0.4 * (distrust[k] + 0.15 * 5)}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, tiny):
     return spark.read.parquet(f"{tiny}/documents.parquet")
