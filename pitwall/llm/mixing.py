@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Targets come from weights, capped at a number of repeats of each source.  The
-mix is cut into blocks of equal word counts; within a shard's fixed number of
-blocks, sources get whole numbers of them by the highest quotients
+mix is cut into blocks of equal word counts, small enough for the lightest
+source; sources get whole numbers of a shard's blocks by the highest quotients
 target / (2k + 1).  A source's blocks are then filled with its documents in a
 seeded random order, starting over when all are used.
 """
@@ -18,6 +18,7 @@ from pitwall.llm.rows import Rows
 from pitwall.llm.tape import bucket_count, on_tape, stratum_of
 
 UNBOUNDED = Window.unboundedPreceding
+LIGHTEST = 8  # blocks of a shard that the source with the smallest target gets at least
 
 
 def word_count(text: Column) -> Column:
@@ -53,19 +54,28 @@ def capped_targets(sizes: DataFrame, repeats: int) -> DataFrame:
 
 
 def block_quotas(targets: DataFrame, blocks: int) -> DataFrame:
-    """``quota`` blocks of one shard for every source that is not full, by
-    the highest quotients; ``open_words`` is what the shards share."""
+    """``quota`` of one shard's ``blocks`` for every source that is not full,
+    by the highest quotients; ``open_words`` is what the shards share.
+
+    There are more blocks than asked for if a light source needs them.
+    """
     open_sources = targets.where(~F.col("full"))
     everything = Window.partitionBy()
     votes = open_sources.select("t_stratum", "target", F.sum("target").over(everything).alias("open_words"),
                                 F.count(F.lit(1)).over(everything).alias("parties"))
-    # No source can win more seats than this, so further quotients don't matter.
-    most = F.floor(F.col("target") * (blocks + F.col("parties") / 2) / F.col("open_words") + 0.5)
-    quotients = votes.select("t_stratum", "target", "open_words", F.explode(F.sequence(F.lit(0), most)).alias("k"))
+    needed = F.ceil(LIGHTEST * F.col("open_words") / F.min("target").over(everything)) + F.col("parties")
+    votes = votes.withColumn("blocks", F.greatest(F.lit(blocks).cast("long"), needed))
+    # Every source wins at least and at most so many seats; only the quotients between them matter.
+    share = F.col("target") / F.col("open_words")
+    sure = F.greatest(F.lit(0).cast("long"), F.floor(share * (F.col("blocks") - F.col("parties") / 2) - 0.5))
+    most = F.floor(share * (F.col("blocks") + F.col("parties") / 2) + 0.5)
+    votes = votes.withColumn("sure", sure).withColumn("free", F.col("blocks") - F.sum("sure").over(everything))
+    quotients = votes.select("*", F.explode(F.sequence("sure", most)).alias("k"))
     ranked = quotients.withColumn("seat", F.row_number().over(
         Window.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)), "t_stratum")))
-    return ranked.groupBy("t_stratum").agg(F.sum((F.col("seat") <= blocks).cast("long")).alias("quota"),
-                                           F.first("open_words").alias("open_words"))
+    return ranked.groupBy("t_stratum").agg(
+        (F.first("sure") + F.sum((F.col("seat") <= F.col("free")).cast("long"))).alias("quota"),
+        F.first("open_words").alias("open_words"), F.first("blocks").alias("blocks"))
 
 
 def _filled(rows: Rows, buckets: int, weights: Sequence[float], repeats: int, shards: int, blocks: int, seed: int,
@@ -78,16 +88,17 @@ def _filled(rows: Rows, buckets: int, weights: Sequence[float], repeats: int, sh
     targets = capped_targets(cycled_weights(sizes, weights), repeats)
     filled = targets.join(block_quotas(targets, blocks), "t_stratum", "left").select(
         "t_stratum", "target", "t_sum",
-        (F.max("open_words").over(Window.partitionBy()) / (blocks * shards)).alias("block"),
+        (F.max(F.col("open_words") / F.col("blocks")).over(Window.partitionBy()) / shards).alias("block"),
         F.when(F.col("full"), F.col("cap")).otherwise(
-            F.least("cap", F.col("quota") * F.col("open_words") / blocks)).alias("fill"))
+            F.least("cap", F.col("quota") * F.col("open_words") / F.col("blocks"))).alias("fill"))
     # A copy is in if the middle of its place on the source's tape is within the quota.
     middle = F.col("t_before") + F.col("t_size") / 2
     starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda c: c * F.col("t_sum") + middle),
                       lambda at: at < F.col("fill"))
-    block = F.coalesce("block", F.lit(1.0))
+    # Sources start at different shards, or the first one would get all that have a single document.
+    block, first = F.coalesce("block", F.lit(1.0)), F.pmod(F.xxhash64("t_stratum"), F.lit(shards))
     return on_tape(keyed, buckets).join(filled, "t_stratum").withColumn(
-        "m_shards", F.transform(starts, lambda at: F.pmod(F.floor(at / block), F.lit(shards)).cast("int")))
+        "m_shards", F.transform(starts, lambda at: F.pmod(F.floor(at / block) + first, F.lit(shards)).cast("int")))
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3, shards: int = 8,
@@ -97,7 +108,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int
     source's), ``copies`` (0 to ``repeats``), ``taken`` (``copies`` x ``size``)
     and ``shards`` (the shard of each copy).
 
-    ``blocks`` is the number of blocks in a shard; a source's words come
+    ``blocks`` is the least number of blocks in a shard; a source's words come
     within half a document and half a block per shard of its target.  Sources
     that are full enter whole.  Null texts have no words; the null source is
     weighed last.  Repeated rows count apart.  An empty table, or one without

@@ -77,6 +77,12 @@ def test_mixture_meets_targets(odd):
     assert Counter(map(tuple, again)) == Counter((r.doc_id, r.taken) for r in rows)
 
 
+def test_more_sources_than_blocks(spark):
+    rows = mixture(documents(spark, [(i, "five words in each text", f"host{i}") for i in range(400)]), weights=(1,), blocks=100).collect()
+    assert [r.copies for r in rows] == [1] * 400
+    assert max(Counter(r.shards[0] for r in rows).values()) < 100
+
+
 def test_mix_repeats_rows_as_counted(odd):
     copies = mixture(odd).agg(F.sum("copies")).first()[0]
     mix = mixed(odd)
