@@ -26,7 +26,8 @@ SIMILARITY = 0.8  # aligned shingles over all different ones
 SKETCHES = 12
 PICKS = 2  # shingles in a sketch
 SHARED = 2  # sketches that similar texts have in common at least; at a similarity of 0.8 it is 7 on average
-LEADERS = 8  # members of a bucket that the others are compared with
+LEADERS = 8  # members of a bucket that the others are compared with before all pairs are
+BLOCK_ROWS = 2000  # texts with a shingle in common that one block of comparisons holds
 CHUNK_WORDS = 1 << 17  # texts are hashed together up to this many words
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -177,6 +178,13 @@ def sketches_of(texts: pd.Series) -> pd.Series:
     return pd.Series(sketches(texts.tolist()), dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingles_of(texts: pd.Series) -> pd.Series:
+    """Shingles of texts that have words, repeated ones told apart."""
+    arrays = map(shingles, texts)
+    return pd.Series([_labelled(a, np.zeros(len(a), np.uint64)).view(np.int64) for a in arrays], dtype=object)
+
+
 @F.pandas_udf(T.BooleanType())
 def are_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for left, right in batches:
@@ -202,28 +210,63 @@ def _links(buckets: DataFrame, texts: DataFrame, turn: int, leaders: int) -> Dat
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("sketches").alias(f"{side}_sketches")), side)
     # Texts move only for pairs that can be similar.
-    pairs = pairs.where(F.size(F.array_intersect("a_sketches", "b_sketches")) >= SHARED).select("a", "b")
+    return _verified(pairs.where(F.size(F.array_intersect("a_sketches", "b_sketches")) >= SHARED).select("a", "b"), texts)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"{side}_text")), side)
     return pairs.where(are_similar("a_text", "b_text")).select("a", "b")
 
 
+def _close_pairs(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts of different ``part`` that can be similar.
+
+    Put each text's shingles in one order, rare ones first.  Similar texts
+    share so many that the first shared one comes early in both, with enough
+    shingles after it.  What a crowd has in common comes late and pairs nobody.
+    """
+    shorter, longer = 2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY  # least shared part of the shorter and longer text
+    grams = texts.join(parts, "key").select("key", "part", shingles_of("text").alias("grams")).select(
+        "key", "part", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    # A shingle that only one part has pairs nobody; it counts as rarest.
+    common = (grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("low != high").select("gram", "n"))
+    latest_first = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("gram"))
+    early = (grams.join(common, "gram").withColumn("left", F.row_number().over(latest_first))
+             .where(F.col("left") >= longer * F.col("size") - 1e-6).select("key", "part", "size", "gram", "left"))
+    early = stored(early, "early_shingles")
+    # Pairs within a shingle's largest part are never formed.
+    groups = (early.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("gram")
+              .agg(F.max_by("part", "n").alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+              .where("parts > 1").select("gram", "largest", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
+    placed = early.join(groups, "gram").withColumn("inner", F.col("part") == F.col("largest"))
+    a = (placed.where(F.col("left") >= shorter * F.col("size") - 1e-6)
+         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+         .withColumn("inner", F.explode(F.when(F.col("inner"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+         .select("gram", "block", "inner", *[F.col(c).alias(f"a_{c}") for c in ("key", "part", "size", "left")]))
+    b = placed.select("gram", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), "inner",
+                      *[F.col(c).alias(f"b_{c}") for c in ("key", "part", "size", "left")])
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("a_size") + F.col("b_size")) - 1e-6
+    met = a.join(b, ["gram", "block", "inner"]).where(
+        (F.col("a_part") != F.col("b_part")) & (F.col("a_size") <= F.col("b_size")) & (F.least("a_left", "b_left") >= least))
+    return met.select(F.greatest("a_key", "b_key").alias("a"), F.least("a_key", "b_key").alias("b")).distinct()
+
+
 def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` (MD5 of a text) and ``class`` (the smallest key of its class)
     for every text that is similar to a different one.
 
-    The members of a bucket are compared with some of them, its leaders, so
-    the work grows with the members and not with their pairs.  One leader each
-    joins most copies.  Where a bucket still holds several classes, more
-    leaders follow, then leaders of finer buckets: texts that agree in a
-    second sketch, too.  These stay small where many texts share a passage.
+    The members of a bucket are first compared with some of them, its leaders,
+    so the work grows with the members and not with their pairs.  One leader
+    each joins most copies; where a bucket still holds several classes, more
+    leaders follow.  Of the texts in buckets that hold several classes even
+    then, every pair across classes that can be similar is compared.
     """
     source = texts.where(F.col("text").isNotNull())
     sketched = (source.select(text_key(F.col("text")).alias("key"), sketches_of(F.col("text").cast("binary")).alias("sketches"))
                 .where(F.col("sketches").isNotNull()).groupBy("key").agg(F.first("sketches").alias("sketches")))
-    buckets = sketched.select("key", "sketches", F.explode("sketches").alias("bucket"))
-    second = F.array_min(F.transform(F.array_remove("sketches", F.col("bucket")), lambda s: F.xxhash64(s, F.col("bucket"))))
-    buckets = buckets.select("key", "bucket", F.xxhash64("bucket", second).alias("finer"))
+    buckets = sketched.select("key", F.explode("sketches").alias("bucket"))
     # Most buckets hold a single text; only the others go on.
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
@@ -233,10 +276,16 @@ def text_classes(texts: DataFrame) -> DataFrame:
                    .withColumn("sketches", sketches_of("text")), "texts")
     links = stored(_links(buckets.withColumn("part", F.col("key")), texts, 0, 1), "verified")
     classes = components(links)
-    for turn, bucket in enumerate(("bucket", "finer"), 1):
+    for compare_all in (False, True):
         apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
-                 .select("key", F.col(bucket).alias("bucket"), F.coalesce("component", "key").alias("part")))
-        more = stored(_links(apart, texts, turn, LEADERS), "verified")
+                 .select("key", "bucket", F.coalesce("component", "key").alias("part")))
+        if compare_all:
+            mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+            parts = stored(apart.join(mixed.select("bucket"), "bucket").select("key", "part").distinct(), "parts")
+            more = _verified(_close_pairs(parts, texts), texts)
+        else:
+            more = _links(apart, texts, 1, LEADERS)
+        more = stored(more, "verified")
         if not more.isEmpty():
             links = links.union(more)
             classes = components(links)

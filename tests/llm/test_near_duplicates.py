@@ -84,6 +84,19 @@ def test_pairs_within_a_crowd_of_half_similar_texts(spark):
     assert families == set(range(len(docs)))
 
 
+def test_every_pair_among_filled_in_templates(spark):
+    """Invented texts: one template with six fields; two texts of a pair agree in two of them."""
+    docs = []
+    for i in range(300):
+        text = [f"w{k}" for k in range(200)]
+        for field in range(6):
+            text[15 + 30 * field] = f"pair{i // 2}" if field < 2 else f"own{i}"
+        docs.append(" ".join(text))
+    assert similar(docs[0].encode(), docs[1].encode()) and not similar(docs[0].encode(), docs[2].encode())
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()} == {i: i - i % 2 for i in range(len(docs))}
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     long_text = " ".join(f"w{i}" for i in range(30_000))
