@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (contamination, language_id, licenses, mixing, near_duplicates, quality_rules, sharding,
-                         token_counts, toxicity, url_filter)
-from pitwall.llm.rows import read_corpus, thinned
+                         token_counts, toxicity, url_filter, whitening)
+from pitwall.llm.rows import read_corpus, stored, thinned
 
 SHARDS = 8
 LABELS = 24_000  # labelled documents that a classifier may learn from
@@ -105,3 +105,24 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.scored(docs, toxicity.fitted(docs.join(chosen, "doc_id")))
     return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of every embedding, whitened: one row for
+    each, with what share of the variance it explains.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    vectors = read_corpus(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("x"))
+    fit = whitening.fitted(vectors, "x", components=8)
+    if fit is None or not len(fit.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    x = F.col("x")
+    rows = stored(vectors.select("vec_id", whitening.deviation(x, fit).try_cast("long").alias("deviation"),
+                                 whitening.whitened(x, fit).alias("whitened")).where("whitened is not null"), "whitened")
+    error = whitening.identity_error(rows, "whitened", len(fit.variances))
+    explained = F.lit((fit.variances / fit.total).tolist())
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"), explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
