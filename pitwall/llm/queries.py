@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (contamination, language_id, licenses, mixing, near_duplicates, quality_rules, sharding,
-                         token_counts, toxicity, url_filter, whitening)
+                         token_alignment, token_counts, toxicity, url_filter, whitening)
 from pitwall.llm.rows import read_corpus, stored, thinned
 
 SHARDS = 8
@@ -126,3 +126,13 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
         F.col("value").alias("whitened"), explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, both
+    in the folder that TOKENIZER_DIR names, lie in every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return token_alignment.token_links(docs, os.path.join(vocabularies, "byte_bpe_50k.json"),
+                                       os.path.join(vocabularies, "piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
