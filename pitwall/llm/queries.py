@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (contamination, language_id, licenses, mixing, near_duplicates, quality_rules, sharding,
-                         token_alignment, token_counts, toxicity, url_filter, whitening)
+from pitwall.llm import (contamination, language_id, licenses, mixing, near_duplicates, ngram_join, quality_rules,
+                         sharding, token_alignment, token_counts, toxicity, url_filter, whitening)
 from pitwall.llm.rows import read_corpus, stored, thinned
 
 SHARDS = 8
@@ -128,6 +128,11 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("whitened"), explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
 
 
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of nearly equal shingle sets."""
+    return ngram_join.near_copies(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+
+
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, both
     in the folder that TOKENIZER_DIR names, lie in every document."""
