@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,22 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def finite(c: Column | str) -> Column:
+    """NaN and the infinities are no measured values; treat them as missing."""
+    c = _col(c)
+    return F.when(F.abs(c) < float("inf"), c)
+
+
+def canonical_name(c: Column | str, aliases: Mapping[str, str] | None = None) -> Column:
+    """A cleaned name, spelt as ``aliases`` says (spelling to name, any case)."""
+    name = clean_name(c)
+    if not aliases:
+        return name
+    spellings = {" ".join(k.split()).lower(): v for k, v in aliases.items()}
+    known = F.create_map(*[F.lit(x) for pair in spellings.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, F.lower(name)), name)
+
+
 def letter_title(c: Column | str) -> Column:
     """Capitalise the first letter of every run of letters, lower-case the rest.
 

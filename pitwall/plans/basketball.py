@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import clean_name, nan_to_null
+from pitwall.functions.text import clean_name, finite
 from pitwall.operators.elo import DEFAULT_K, elo_ratings
 from pitwall.operators.frames import count_if, prior
 from pitwall.operators.schedule import team_game_features
@@ -59,8 +59,8 @@ def team_games(spark: SparkSession, base: str) -> DataFrame:
     df = read_table(spark, base, "team_games").dropDuplicates(["gameId", "home"])
     return df.withColumns({
         "game_time": parse_game_time(F.col("gameDateTimeEst")),
-        "fieldGoalsPercentage": nan_to_null("fieldGoalsPercentage"),
-        "threePointersPercentage": nan_to_null("threePointersPercentage"),
+        "fieldGoalsPercentage": finite("fieldGoalsPercentage"),
+        "threePointersPercentage": finite("threePointersPercentage"),
     })
 
 
@@ -293,7 +293,7 @@ def holdout_split(spark: SparkSession, base: str, seed: int = 42, test_fraction:
 def player_seasons(spark: SparkSession, base: str) -> DataFrame:
     df = read_table(spark, base, "player_seasons")
     doubles = [f.name for f in df.schema.fields if f.dataType.simpleString() == "double"]
-    return df.withColumns({c: nan_to_null(c) for c in doubles})
+    return df.withColumns({c: finite(c) for c in doubles})
 
 
 def player_profile(spark: SparkSession, base: str) -> DataFrame:

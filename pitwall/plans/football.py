@@ -115,8 +115,8 @@ def football_games(spark: SparkSession, base: str) -> DataFrame:
     g = (g.groupBy("league", "game_id").agg(F.min(F.struct(*others)).alias("_g"))
          .select("league", "game_id", *[F.col(f"_g.{c}").alias(c) for c in others]))
 
-    last_week = (g.groupBy("league", "season")
-                 .agg(F.max(F.col("week").try_cast("int")).alias("_last_week")))
+    # A season's games are few, so a window finds its last week without reading them twice.
+    g = g.withColumn("_last_week", F.max(F.col("week").try_cast("int")).over(Window.partitionBy("league", "season")))
     stadium_types = venues.groupBy(F.col("stadium_name").alias("stadium")).agg(
         F.min(F.lower("stadium_type")).alias("stadium_type"))
     div = team_divisions(refs)
@@ -124,8 +124,7 @@ def football_games(spark: SparkSession, base: str) -> DataFrame:
                       F.col("division_pre2002").alias("_hdp"))
     adiv = div.select("league", F.col("team_id").alias("away_id"), F.col("division").alias("_ad"),
                       F.col("division_pre2002").alias("_adp"))
-    g = (g.join(last_week, ["league", "season"], "left")
-         .join(stadium_types, "stadium", "left")
+    g = (g.join(stadium_types, "stadium", "left")
          .join(hdiv, ["league", "home_id"], "left").join(adiv, ["league", "away_id"], "left"))
     early = F.col("season") < DIVISION_ERA_START
     home_div = F.when(early, F.col("_hdp")).otherwise(F.col("_hd"))

@@ -110,12 +110,11 @@ def enhance_incrementally(spark: SparkSession, raw: DataFrame, out: str, as_of)
 
 
 def incremental_enhance_races(spark: SparkSession, base: str, as_of=None, out: str | None = None,
-                              runs: int = 4) -> DataFrame:
+                              runs: int = 1) -> DataFrame:
     """Keep the enhanced table current as result rows land.
 
-    Without ``as_of`` the landed rows are replayed in ``runs`` runs of
-    growing ``as_of`` up to the last load, which exercises late rows for old
-    races along the way.
+    Without ``as_of`` all rows landed so far are taken.  With more ``runs``
+    they are replayed in runs of growing ``as_of``; the table is the same.
     """
     out = out or shared_dir(spark, "incremental_races")
     raw = races.read_race_files(spark, table_path(base, "race_entries"))
@@ -127,5 +126,7 @@ def incremental_enhance_races(spark: SparkSession, base: str, as_of=None, out: s
         cuts = [as_of]
     for cut in cuts:
         enhance_incrementally(spark, raw, out, cut)
-    return spark.read.parquet(f"{out}/table").select(*INCREMENTAL_COLUMNS)
+    # Spark would take series names made of digits for numbers.
+    schema = races.enhance(races.clean_race_rows(raw)).select(*races.ENHANCED_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{out}/table").select(*INCREMENTAL_COLUMNS)
 

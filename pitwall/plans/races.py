@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import clean_name, parse_int, strip
+from pitwall.functions.text import canonical_name, clean_name, parse_int, strip
 from pitwall.functions.tracks import track_flags
 from pitwall.operators.frames import count_if, latest_by, ordered_index, place_in_group, unpivot_columns
 from pitwall.operators.race_history import driver_history, team_make_form
@@ -85,19 +85,21 @@ def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]] = RACE_H
     return df.select(*cols)
 
 
-def clean_race_rows(raw: DataFrame, first_season: int | None = FIRST_SEASON) -> DataFrame:
+def clean_race_rows(raw: DataFrame, first_season: int | None = FIRST_SEASON,
+                    driver_aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Typed, standardised race entries, one row per (series, year, race_num, driver).
 
     Text numbers that are not an optional sign plus digits become null (no
     zero fill).  Exact repeats count once; when distinct rows share a key the
-    one loaded last wins.
+    one loaded last wins.  ``driver_aliases`` maps other spellings of drivers
+    to their names, so that their results join up.
     """
     df = resolve_aliases(raw)
     typed = df.select(
         "series",
         parse_int("year").alias("year"),
         parse_int("race_num").alias("race_num"),
-        clean_name("driver").alias("driver"),
+        canonical_name("driver", driver_aliases).alias("driver"),
         clean_name("race_name").alias("race_name"),
         clean_name("track").alias("track"),
         clean_name("team_name").alias("team_name"),
@@ -127,8 +129,8 @@ def clean_race_rows(raw: DataFrame, first_season: int | None = FIRST_SEASON) ->
     )
 
 
-def load_clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_race_rows(read_race_files(spark, table_path(base, "race_entries")))
+def load_clean(spark: SparkSession, base: str, driver_aliases: Mapping[str, str] | None = None) -> DataFrame:
+    return clean_race_rows(read_race_files(spark, table_path(base, "race_entries")), driver_aliases=driver_aliases)
 
 
 def enhance(clean: DataFrame) -> DataFrame:
@@ -151,9 +153,9 @@ def load_enhanced(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def clean_race_results(spark: SparkSession, base: str) -> DataFrame:
+def clean_race_results(spark: SparkSession, base: str, driver_aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Cleaned race results from 2012 on with race outcome targets."""
-    return load_clean(spark, base).select(*CLEAN_COLUMNS)
+    return load_clean(spark, base, driver_aliases).select(*CLEAN_COLUMNS)
 
 
 def classify_track(spark: SparkSession, base: str) -> DataFrame:

@@ -8,17 +8,17 @@ plain aggregations, and pre-race history uses ordered windows per driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import parse_double, strip
+from pitwall.functions.text import canonical_name, parse_double, strip
 from pitwall.functions.tracks import date_from_url, track_from_url
 from pitwall.operators.frames import last_n, medians, prior
 from pitwall.plans.races import load_clean
 from pitwall.session import shared_dir, stored
-from pitwall.sources.html import table_rows, zipped_rows
+from pitwall.sources.html import anchor_links, table_rows, zipped_rows
 from pitwall.sources.tables import read_table
 
 SITE_BASE = "https://gridnotes.example"
@@ -32,9 +32,7 @@ LOOP_COLUMNS = ["source_url", "race_date", "track", "driver", "stat", "value"]
 def extract_links(spark: SparkSession, base: str, site: str = SITE_BASE,
                   suffixes: Sequence[str] = REPORT_SUFFIXES) -> DataFrame:
     """Distinct race report links found in stored pages, made absolute."""
-    pages = read_table(spark, base, "race_pages")
-    hrefs = pages.select(F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']([^"']*)["']"""), 1))
-                         .alias("href"))
+    hrefs = read_table(spark, base, "race_pages").select(F.explode(anchor_links(F.col("html"))).alias("href"))
     pattern = r"/\d{4}/\d{2}/\d{2}/.*-(" + "|".join(suffixes) + ")/"
     links = hrefs.where(F.col("href").rlike(pattern)).select(
         F.when(F.col("href").startswith("http"), F.col("href"))
@@ -54,13 +52,13 @@ def _cell(name: str) -> Column:
     return F.when((v != "") & (v != "-"), v)
 
 
-def speed_rankings(spark: SparkSession, base: str) -> DataFrame:
+def speed_rankings(spark: SparkSession, base: str, driver_aliases: Mapping[str, str] | None = None) -> DataFrame:
     records = zipped_rows(table_rows(latest_pages(spark, base, "speed-rankings")), min_cells=2)
     url = F.col("url")
     race_date = date_from_url(url)
     fin = parse_double(_cell("finish"))
     rows = records.select(
-        _cell("driver").alias("driver"), track_from_url(url).alias("track"), race_date.alias("race_date"),
+        canonical_name(_cell("driver"), driver_aliases).alias("driver"), track_from_url(url).alias("track"), race_date.alias("race_date"),
         F.year(race_date).alias("season"), parse_double(_cell("rank")).alias("speed_rank"),
         F.when(fin == F.floor(fin), fin.cast("int")).alias("finishing_position"),
         parse_double(_cell("avg_speed_rank")).alias("avg_speed_ranking"), url.alias("source_url"))
@@ -119,16 +117,20 @@ SCRAPED_TRACK = {"track_specific_avg_speed_rank": "avg_speed_rank",
                  "track_specific_avg_finish": "avg_finish", "track_experience": "races"}
 
 
-def integrate_scraped_features(spark: SparkSession, base: str) -> DataFrame:
+def integrate_scraped_features(spark: SparkSession, base: str, driver_aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Race entries with per-driver and per-track speed summaries, gaps filled
-    with each column's exact median (20 or 0 when a column is empty)."""
-    feats = stored(speed_features(speed_rankings(spark, base)), "speed_features")
+    with each column's exact median (20 or 0 when a column is empty).
+
+    Pages and result files may spell a driver differently; ``driver_aliases``
+    maps spellings to names.
+    """
+    feats = stored(speed_features(speed_rankings(spark, base, driver_aliases)), "speed_features")
     drv = feats.where(F.col("kind") == "driver").select(
         "driver", *[F.col(src).cast("double").alias(name) for name, src in SCRAPED_DRIVER.items()])
     trk = feats.where(F.col("kind") == "driver_track").select(
         "driver", F.col("track").alias("_track"),
         *[F.col(src).cast("double").alias(name) for name, src in SCRAPED_TRACK.items()])
-    rows = (load_clean(spark, base).select("series", "year", "race_num", "driver", F.lower("track").alias("_track"))
+    rows = (load_clean(spark, base, driver_aliases).select("series", "year", "race_num", "driver", F.lower("track").alias("_track"))
             .join(drv, "driver", "left").join(trk, ["driver", "_track"], "left"))
     cols = list(SCRAPED_DRIVER) + list(SCRAPED_TRACK)
     rows = stored(rows, "scraped_features")

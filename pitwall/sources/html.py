@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLE_ROWS_SCHEMA = ("url string, fetched_at timestamp, table_no int, row_no int, cells array<string>, "
@@ -93,6 +93,18 @@ def table_rows(pages: DataFrame, url: str = "url", html: str = "html", fetched_a
     return pages.where(F.col(html).isNotNull()).select(url, fetched_at, html).mapInPandas(parse, TABLE_ROWS_SCHEMA)
 
 
+# One attribute that is not href: its name, then perhaps a value, quoted or bare.
+_OTHER_ATTRIBUTE = r"""(?:[\s/]+|(?<=["']))(?!href[\s=>/])[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
+_ANCHOR_HREF = rf"""(?i)<a(?=[\s/])(?:{_OTHER_ATTRIBUTE})*+(?:[\s/]+|(?<=["']))href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)"""
+
+
+def anchor_links(html: Column) -> Column:
+    """The href of every anchor outside comments, as written."""
+    shown = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+    return F.transform(F.regexp_extract_all(shown, F.lit(_ANCHOR_HREF), 1),
+                       lambda href: F.regexp_replace(href, r"""^["']|["']$""", ""))
+
+
 def normalize_header(c):
     """Trim, lower-case, runs of non-word characters to ``_``, outer ``_`` removed."""
     s = F.regexp_replace(F.lower(F.trim(c)), r"\W+", "_")

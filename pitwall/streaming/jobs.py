@@ -4,9 +4,9 @@ and per-team box-score features.
 Every job checkpoints to a folder under its output, so a stopped run resumes
 where the last committed micro-batch ended.  Aggregations keep their state
 in Spark's state store and emit changed keys to a per-batch change log;
-merges into tables run in ``foreachBatch`` and write one versioned snapshot
-per micro-batch.  Either way, replaying a batch after a failure rewrites
-that batch's own output instead of doubling rows.
+merges into tables run in ``foreachBatch`` and replace only the buckets that
+a micro-batch touches.  Either way, replaying a batch after a failure
+rewrites that batch's own output instead of doubling rows.
 """
 
 from __future__ import annotations
@@ -17,40 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.dates import utc_date
+from pitwall.functions.text import finite
 from pitwall.operators.schedule import team_game_features
 from pitwall.plans import basketball
 from pitwall.plans.odds import flatten
 from pitwall.plans.results import STORE_COLUMNS, parse_lines
 from pitwall.session import shared_dir
+from pitwall.sources.buckets import BucketedTable
+from pitwall.sources.schemas import RESULT_FEED, SCHEMAS
 from pitwall.sources.tables import read_if_written, read_table_stream
 
 ODDS_KEY = ["event_id", "bookmaker", "market", "outcome"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed snapshot versions under ``path`` (folders ``v=<n>`` with a marker)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    vs = [v for v in versions(spark, path) if before is None or v < before]
-    return spark.read.parquet(f"{path}/v={vs[-1]}") if vs else None
-
-
 def run_available(stream_writer, checkpoint: str, timeout: float | None = None) -> None:
     """Process everything available now, then stop; resumable from ``checkpoint``."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -128,16 +107,21 @@ def stream_line_movement(spark: SparkSession, base: str, out: str | None = None)
         (F.col("_c.point") - F.col("_o.point")).alias("point_move"))
 
 
+def _ingested_lines(spark: SparkSession, out: str) -> BucketedTable:
+    schema = parse_lines(spark.createDataFrame([], RESULT_FEED)).select(*STORE_COLUMNS, "line").schema
+    return BucketedTable(spark, f"{out}/store", ["sport", "team1", "team2"], schema)
+
+
 def stream_result_ingest(spark: SparkSession, base: str, out: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Result lines into an insert-only game store, whatever their arrival order.
 
-    Each micro-batch quarantines its rejects and folds its parsed rows into
-    the previous store version: per key the earliest received row wins,
-    which is associative, so the result does not depend on batch boundaries.
+    Each micro-batch quarantines its rejects and merges its parsed rows into
+    the buckets of their teams: per key the earliest received row wins, which
+    is associative, so the result does not depend on batch boundaries.
     """
     out = out or shared_dir(spark, "stream_result_ingest")
-    store, quarantine = f"{out}/store", f"{out}/quarantine"
+    store, quarantine = _ingested_lines(spark, out), f"{out}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).persist()
@@ -145,15 +129,14 @@ def stream_result_ingest(spark: SparkSession, base: str, out: str | None = None,
                                                      F.col("status").alias("reason")) \
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         rows = parsed.where(F.col("status") == "ok").select(*STORE_COLUMNS, "line")
-        previous = latest_version(spark, store, before=batch_id)
-        if previous is not None:
-            rows = rows.unionByName(previous)
-        _with_line(first_per_key_keep_line(rows)).write.mode("overwrite").parquet(f"{store}/v={batch_id}")
+        touched = store.touched_by(rows)
+        if touched:
+            store.replace(first_per_key_keep_line(rows.unionByName(store.read(touched, before=batch_id))), touched, batch_id)
         parsed.unpersist()
 
     lines = read_table_stream(spark, base, "result_feed", files_per_trigger)
     run_available(lines.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return latest_version(spark, store).select(*STORE_COLUMNS)
+    return store.read().select(*STORE_COLUMNS)
 
 
 def first_per_key_keep_line(rows: DataFrame) -> DataFrame:
@@ -166,50 +149,51 @@ def first_per_key_keep_line(rows: DataFrame) -> DataFrame:
                          F.col("_k.line").alias("line"))
 
 
-def _with_line(df: DataFrame) -> DataFrame:
-    return df.select(*STORE_COLUMNS, "line")
-
-
 BOX_COLUMNS = ["gameId", "home", "league", "teamName", "game_time", "roll_pts", "roll_pts_allowed", "days_rest",
                "back_to_back", "road_trip_game"]
 
 
+def box_features(rows: DataFrame) -> DataFrame:
+    """Rolling and schedule features of landed box scores, one row per team game."""
+    timed = rows.withColumns({
+        "game_time": basketball.parse_game_time(F.col("gameDateTimeEst")),
+        "fieldGoalsPercentage": finite("fieldGoalsPercentage"), "threePointersPercentage": finite("threePointersPercentage"),
+    }).where(F.col("game_time").isNotNull())
+    timed = timed.withColumn("season", basketball.season_of(F.col("game_time")))
+    return team_game_features(timed, basketball.TEAM, "game_time", "gameId", "home", basketball.ROLLING).select(*BOX_COLUMNS)
+
+
 def stream_box_scores(spark: SparkSession, base: str, out: str | None = None,
                       files_per_trigger: int | None = None) -> DataFrame:
     """Per-team rolling box-score and schedule features kept current as box
     scores stream in, out of order and repeated.
 
-    Each micro-batch appends the rows it has not seen, recomputes the
-    features of the teams those rows belong to from all their stored rows,
-    and writes the corrected rows of those teams beside the others.
+    Games and features lie in buckets by team.  Each micro-batch takes the
+    rows it has not seen, recomputes the features of their teams and replaces
+    the buckets of these teams alone.  Rows that are new or whose values
+    changed also go to ``changes``, one folder per micro-batch.
     """
     out = out or shared_dir(spark, "stream_box_scores")
-    raw, feats, changes = f"{out}/raw", f"{out}/features", f"{out}/changes"
+    team = ["league", "teamName"]
+    landed = SCHEMAS["team_games"]
+    games = BucketedTable(spark, f"{out}/games", team, landed)
+    features = BucketedTable(spark, f"{out}/features", team, box_features(spark.createDataFrame([], landed)).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["gameId", "home"])
-        seen = latest_version(spark, raw, before=batch_id)
-        new = rows if seen is None else rows.join(seen.select("gameId", "home"), ["gameId", "home"], "left_anti")
-        all_rows = new if seen is None else seen.unionByName(new)
-        all_rows.write.mode("overwrite").parquet(f"{raw}/v={batch_id}")
-        stored = spark.read.parquet(f"{raw}/v={batch_id}")
-        teams = new.select("league", "teamName").distinct()
-        affected = stored.join(teams, ["league", "teamName"], "left_semi")
-        timed = affected.withColumns({
-            "game_time": basketball.parse_game_time(F.col("gameDateTimeEst")),
-            "fieldGoalsPercentage": F.when(~F.isnan("fieldGoalsPercentage"), F.col("fieldGoalsPercentage")),
-            "threePointersPercentage": F.when(~F.isnan("threePointersPercentage"), F.col("threePointersPercentage")),
-        }).where(F.col("game_time").isNotNull())
-        timed = timed.withColumn("season", basketball.season_of(F.col("game_time")))
-        fresh = team_game_features(timed, basketball.TEAM, "game_time", "gameId", "home",
-                                   basketball.ROLLING).select(*BOX_COLUMNS)
-        fresh.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-        corrected = spark.read.parquet(f"{changes}/batch={batch_id}")
-        previous = latest_version(spark, feats, before=batch_id)
-        merged = corrected if previous is None else previous.join(
-            teams, ["league", "teamName"], "left_anti").unionByName(corrected)
-        merged.write.mode("overwrite").parquet(f"{feats}/v={batch_id}")
+        rows = batch.dropDuplicates(["gameId", "home"]).persist()
+        seen = games.read(games.touched_by(rows), before=batch_id).select("gameId", "home")
+        new = rows.join(seen, ["gameId", "home"], "left_anti").persist()
+        touched = games.touched_by(new)
+        if touched:
+            games.replace(new.unionByName(games.read(touched, before=batch_id)), touched, batch_id)
+            teams = new.select(*team).distinct()
+            before = features.read(touched, before=batch_id)
+            fresh = box_features(games.read(touched).join(teams, team, "left_semi"))
+            features.replace(before.join(teams, team, "left_anti").unionByName(fresh), touched, batch_id)
+            features.read(touched).exceptAll(before).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+        new.unpersist()
+        rows.unpersist()
 
     stream = read_table_stream(spark, base, "team_games", files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return latest_version(spark, feats).select(*BOX_COLUMNS)
+    return features.read().select(*BOX_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.dates import utc_date
 from pitwall.plans import basketball
 from pitwall.plans.results import first_per_key, parse_lines
+from pitwall.sources.buckets import BucketedTable
 from pitwall.sources.tables import read_table
 from pitwall.streaming import jobs
 
@@ -82,3 +83,49 @@ def test_line_movement_matches_batch(spark, data_root, scratch):
     batch = agg.select(*jobs.ODDS_KEY, F.col("o.price"), F.col("o.point"), F.col("c.price"), F.col("c.point"),
                        F.col("c.price") - F.col("o.price"), F.col("c.point") - F.col("o.point"))
     assert streamed == _rows(batch)
+
+
+def _files(table):
+    """Every file of the table's buckets with the time it was written."""
+    return {os.path.join(folder, name): os.path.getmtime(os.path.join(folder, name))
+            for folder in table.locations().values() for name in os.listdir(folder)}
+
+
+def test_a_batch_replaces_only_the_buckets_of_its_teams(spark, data_root, scratch):
+    games = read_table(spark, os.path.join(data_root, "sf0.001"), "team_games")
+    landed, out = os.path.join(scratch, "landed"), os.path.join(scratch, "box")
+    games.write.parquet(os.path.join(landed, "team_games.parquet", "arrival=0"))
+    jobs.stream_box_scores(spark, landed, out=out)
+    tables = [BucketedTable(spark, f"{out}/{name}", ["league", "teamName"], None) for name in ("games", "features")]
+    before = [_files(t) for t in tables]
+    # A made-up game long after all others, of one team only, and rows that have landed before.
+    late = games.where("home").limit(1).withColumns({"gameId": F.lit(99_999_999_999), "gameDateTimeEst": F.lit("2031-01-01 19:00:00")})
+    late.unionByName(games.limit(20)).write.parquet(os.path.join(landed, "team_games.parquet", "arrival=1"))
+    streamed = jobs.stream_box_scores(spark, landed, out=out)
+    for table, old in zip(tables, before):
+        bucket, = table.touched_by(late)
+        kept = {path: t for path, t in old.items() if f"_bucket={bucket}/" not in path}
+        now = _files(table)
+        assert len(kept) < len(old) and kept.items() <= now.items()
+        assert all(f"_bucket={bucket}/" in path for path in now.keys() - kept.keys())
+    assert _rows(streamed) == _rows(basketball.team_schedule_features(spark, landed).select(*jobs.BOX_COLUMNS))
+    # Only the new game's row is new; it changes no earlier features.
+    assert [r.gameId for r in spark.read.parquet(f"{out}/changes/batch=1").collect()] == [99_999_999_999]
+
+
+def test_a_replayed_version_replaces_itself(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], rows.schema, buckets=4)
+    assert table.read().count() == 0 and table.touched_by(rows.limit(0)) == []
+    table.replace(rows, table.touched_by(rows), 0)
+    change = spark.createDataFrame([("a", 9)], rows.schema)
+    touched = table.touched_by(change)
+    for _ in range(2):
+        others = table.read(touched, before=1).where("k != 'a'")
+        table.replace(others.union(change), touched, 1)
+        assert _rows(table.read()) == [("a", 9), ("b", 2), ("c", 3)]
+    assert _rows(table.read(before=1)) == [("a", 1), ("b", 2), ("c", 3)]
+    reopened = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], rows.schema, buckets=100)
+    assert reopened.buckets == 4
+    reopened.replace(rows.limit(0), range(4), 2)
+    assert reopened.read().count() == 0
