@@ -439,10 +439,13 @@ def default_cutoff(games: DataFrame) -> _dt.date | None:
 
 
 def forecast(spark: SparkSession, base: str, cutoff: _dt.date | str | None = None,
-             k: float = DEFAULT_K) -> DataFrame:
+             k: float = DEFAULT_K, graded: DataFrame | None = None) -> DataFrame:
     """Played games with their pre-game ratings and future games with each
-    team's latest post-game rating, plus win probability and picks."""
-    games = grade_lines(football_games(spark, base))
+    team's latest post-game rating, plus win probability and picks.
+
+    The games are read and graded once, unless ``graded`` has them already.
+    """
+    games = graded if graded is not None else stored(graded_games(spark, base), "graded_games")
     if cutoff is None:
         cutoff = default_cutoff(games)
     cut = F.lit(cutoff).cast("date")
@@ -529,10 +532,11 @@ def _offset(c: Column, offsets: dict) -> Column:
 
 def total_predictions(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
     """Every game with its predicted total, scoring-mean total and over/under pick."""
-    games = forecast(spark, base, cutoff)
+    graded = stored(graded_games(spark, base), "graded_games")
+    games = forecast(spark, base, cutoff, graded=graded)
     # Only games that the forecast counts as played shape a team's latest form.
-    known = graded_games(spark, base).join(games.where("future").select("league", "game_id"), ["league", "game_id"], "left_anti")
-    form = team_form(graded_games(spark, base)).select(
+    known = graded.join(games.where("future").select("league", "game_id"), ["league", "game_id"], "left_anti")
+    form = team_form(graded).select(
         "league", "team_id", "game_date", "game_id", "r16_pts_for", "r16_pts_against_prev",
         "r16_pts_for_prev", "offense_type", "defense_type")
     # Each team's form before a game is its row for that game (lagged

@@ -7,6 +7,7 @@ per event and picks prices with higher-order functions inside each row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,11 +27,30 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ODDS_EVENTS).parquet(path)
 
 
+def sport_group(sport_key: Column) -> Column:
+    """The sport that a league's key starts with: ``basketball`` of ``basketball_hbl``."""
+    return F.split(sport_key, "_", 2)[0]
+
+
+def filter_markets(events: DataFrame, sports: Sequence[str] | None = None, groups: Sequence[str] | None = None,
+                   active_at: dt.datetime | None = None) -> DataFrame:
+    """Snapshots of the wanted leagues, or of all.
+
+    A league is wanted if ``sports`` has its key or ``groups`` its sport.
+    With ``active_at`` only leagues in season stay: those with an event in
+    the snapshots that starts at that time or later.
+    """
+    if sports is not None or groups is not None:
+        events = events.where(F.col("sport_key").isin(*(sports or ())) | sport_group(F.col("sport_key")).isin(*(groups or ())))
+    if active_at is not None:
+        active = events.where(F.col("commence_time") >= F.lit(active_at)).select("sport_key").distinct()
+        events = events.join(active, "sport_key", "left_semi").select(*events.columns)
+    return events
+
+
 def flatten(events: DataFrame, sports: Sequence[str] | None = None) -> DataFrame:
     """One row per snapshot, bookmaker, market and outcome."""
-    df = events.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
-    if sports is not None:
-        df = df.where(F.col("sport_key").isin(*sports))
+    df = filter_markets(events.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull()), sports)
     b = df.select(F.col("id").alias("event_id"), "sport_key", "commence_time", "home_team", "away_team",
                   "fetched_at", F.explode("bookmakers").alias("_b"))
     m = b.select("*", F.explode("_b.markets").alias("_m"))
@@ -42,11 +62,12 @@ def flatten(events: DataFrame, sports: Sequence[str] | None = None) -> DataFrame
                     F.col("_o.point").alias("point"))
 
 
-def odds_flat(spark: SparkSession, base: str, sports: Sequence[str] | None = None,
-              out: str | None = None) -> DataFrame:
-    """Read snapshots by schema, flatten them and write the flat odds table."""
+def odds_flat(spark: SparkSession, base: str, sports: Sequence[str] | None = None, out: str | None = None,
+              groups: Sequence[str] | None = None, active_at: dt.datetime | None = None) -> DataFrame:
+    """Read snapshots by schema, flatten those that ``filter_markets`` keeps
+    and write the flat odds table."""
     out = out or shared_dir(spark, "odds_flat")
-    flatten(read_snapshots(spark, table_path(base, "odds_events")), sports).write.mode("overwrite").parquet(out)
+    flatten(filter_markets(read_snapshots(spark, table_path(base, "odds_events")), sports, groups, active_at)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*FLAT_COLUMNS)
 
 

@@ -24,6 +24,7 @@ SOURCE_RANKS = ("official", "scrape", "community")
 STORE_COLUMNS = ["sport", "team1", "team2", "game_date", "team1_score", "team2_score", "team1_won", "source",
                  "received_at"]
 STALE_AFTER_HOURS = 24
+SEASON_ENDS = (6, 30)  # month and day on which a player season's figures are final
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -226,18 +227,47 @@ def refresh_stats(current: DataFrame, fetched: DataFrame, as_of, keys: Sequence[
                     .otherwise("kept").alias("action")).select(*keys, "_r.*", "action")
 
 
+def player_stat_snapshot(seasons: DataFrame, as_of) -> DataFrame:
+    """Each player's career means per game over the seasons that ended before
+    ``as_of``, with the latest team and position, stamped with the end of the
+    latest season that went into them.
+
+    A traded player's season total counts, not its parts.
+    """
+    ended = F.make_timestamp(F.col("season"), F.lit(SEASON_ENDS[0]), F.lit(SEASON_ENDS[1]), F.lit(0), F.lit(0), F.lit(0))
+    rows = seasons.withColumn("ended", ended).where(F.col("ended") < F.lit(as_of).cast("timestamp"))
+    line = F.struct("g", "pts_per_game", "trb_per_game", "ast_per_game", "team", "pos", "player", "ended")
+    total = rows.groupBy("player_id", "season").agg(
+        F.max_by(line, F.struct(F.col("team") == "TOT", "g", "team")).alias("_s"),
+        F.max_by("team", F.when(F.col("team") != "TOT", F.struct("g", "team"))).alias("_team"))
+
+    def per_game(c: str) -> Column:
+        known = F.col(f"_s.{c}").isNotNull()
+        return F.try_divide(F.sum(F.col(f"_s.{c}") * F.col("_s.g")), F.sum(F.when(known, F.col("_s.g"))))
+
+    return total.groupBy("player_id").agg(
+        F.max_by("_s.player", "season").alias("player"), F.max_by("_team", "season").alias("team"),
+        F.max_by("_s.pos", F.when(F.col("_s.pos").isNotNull(), F.col("season"))).alias("position"),
+        F.sum("_s.g").alias("games_played"), per_game("pts_per_game").alias("average_points"),
+        per_game("trb_per_game").alias("average_rebounds"), per_game("ast_per_game").alias("average_assists"),
+        F.max("_s.ended").alias("last_updated"))
+
+
 def refresh_stale_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """Refresh team statistic snapshots older than a day from newly fetched ones.
+    """Refresh team and player statistic snapshots older than a day from newly
+    fetched ones; ``kind`` tells teams from players.
 
-    The current snapshot is the statistics of games received before
-    ``as_of``; the fetched one covers every game received by then.
+    The current snapshots are the statistics of the games received, and of
+    the seasons ended, before ``as_of``; the fetched ones cover everything
+    landed so far.
     """
     lines = read_table(spark, base, "result_feed")
     store = first_per_key(best_source_rows(parse_lines(lines).where(F.col("status") == "ok")))
     if as_of is None:
         as_of = default_as_of(lines)
-    current = team_stat_snapshot(store, as_of)
-    end = store.agg(F.max("received_at")).first()[0]
-    fetched = team_stat_snapshot(store, end + _dt.timedelta(seconds=1)).withColumn(
-        "last_updated", F.lit(as_of).cast("timestamp"))
-    return refresh_stats(current, fetched, as_of)
+    seasons = read_table(spark, base, "player_seasons")
+    now, end = F.lit(as_of).cast("timestamp"), _dt.datetime(9000, 1, 1)
+    teams = refresh_stats(team_stat_snapshot(store, as_of), team_stat_snapshot(store, end).withColumn("last_updated", now), as_of)
+    players = refresh_stats(player_stat_snapshot(seasons, as_of), player_stat_snapshot(seasons, end).withColumn("last_updated", now),
+                            as_of, keys=["player_id"])
+    return teams.withColumn("kind", F.lit("team")).unionByName(players.withColumn("kind", F.lit("player")), allowMissingColumns=True)
