@@ -8,8 +8,9 @@ into groups; the product of the two group matrices pairs tokens of one group.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from hashlib import sha256
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +28,10 @@ PRODUCT_CELLS = 1 << 20  # entries that a product makes at a time
 BATCH_BYTES = 1 << 20  # texts are aligned together up to this size
 BROADCAST_PAIRS = 2_000_000  # id pairs that executors may hold in memory, about 150 MB
 MARK = "▁"  # a space in the pieces of a sentencepiece model
+# Byte-level tokens stay within these.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+NO_IDS = np.empty(0, np.int64)
+Encoder = Callable[[str], Sequence[int]]
 MEASURES = pa.schema({"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
                       "n_group_links": pa.int64(), "groups_sha256": pa.string(),
                       "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int32())})
@@ -72,31 +77,53 @@ def product(a: Csr, b: Csr) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def byte_level_tokens(vocabulary: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
-    """An encoder and every id's bytes, of a byte-level vocabulary in JSON."""
+def byte_level_tokens(vocabulary: bytes) -> tuple[Encoder, list[bytes]]:
+    """An encoder and every id's bytes, of a byte-level vocabulary in JSON
+    whose merges have rising ids.  Special tokens are never made."""
+    import tiktoken
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
+    model = json.loads(vocabulary)["model"]
+    ids = model["vocab"]
+    merged = [ids["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's merges don't have rising ids")
     # Printable bytes stand for themselves, the others for letters from U+0100 on.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     letters = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens
-
-
-def piece_tokens(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token in letters:
+        tokens[ids[token]] = bytes([letters[token]])
+    names = {i: token for token, i in ids.items()}
+    for i in merged:
+        tokens[i] = bytes(letters[c] for c in names[i])
+    ranks = {token: i for i, token in enumerate(tokens) if token}
+    encoding = tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def patient() -> Tokenizer:
+        own = Tokenizer.from_str(vocabulary.decode())
+        own.encode_special_tokens = True
+        return own
+
+    def encode(text: str) -> Sequence[int]:
+        try:
+            return encoding.encode_to_numpy(text)
+        except ValueError:  # a run of white space too long for the faster library's pattern
+            return patient().encode(text, add_special_tokens=False).ids
+
+    return encode, tokens
+
+
+def piece_tokens(model: bytes) -> tuple[Encoder, list[bytes]]:
     """An encoder and every id's bytes, of a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
     tokens = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
               else pieces.id_to_piece(i).replace(MARK, " ").encode() for i in range(pieces.get_piece_size())]
-    return lambda texts: pieces.encode(texts, num_threads=1), tokens
+    return pieces.encode, tokens
 
 
 class Aligner:
@@ -111,16 +138,15 @@ class Aligner:
         self.written = [f"{i}{end}".encode() for tokens, last in ((self.bytes_a, "|"), (self.bytes_b, ";"))
                         for end in (",", last) for i in range(len(tokens))]
 
-    def encoded(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Both tokenizers' ids of each text; none where the tokens don't spell the text."""
-        spaced = [" " + t if t else "" for t in texts]
-        out = self.encode_a(spaced), self.encode_b([t or "" for t in texts])
-        for i, text in enumerate(spaced):
-            whole = text.encode()
-            if any(b"".join(map(tokens.__getitem__, ids[i])) != whole
-                   for tokens, ids in ((self.bytes_a, out[0]), (self.bytes_b, out[1]))):
-                out[0][i], out[1][i] = [], []
-        return out
+    def encoded(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Both tokenizers' ids of a text; none where the tokens don't spell it."""
+        if text:
+            whole = (" " + text).encode()
+            a, b = np.asarray(self.encode_a(" " + text), np.int64), self.encode_b(text)
+            # Byte-level tokens are cut from the text itself, so their length tells whether any of it is missing.
+            if self.sizes[0][a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+                return a, np.array(b, np.int64)
+        return NO_IDS, NO_IDS
 
     def aligned(self, texts: list[str | None]) -> dict[str, list]:
         """For each text: its tokens, groups, links, the id pairs linked
@@ -128,9 +154,9 @@ class Aligner:
 
         The texts are aligned as one; both tokenizers' tokens end where a text does.
         """
-        encoded = self.encoded(texts)
-        counts = [np.array([len(ids) for ids in side]) for side in encoded]
-        ids = [np.fromiter((i for one in side for i in one), np.int64, n.sum()) for side, n in zip(encoded, counts)]
+        encoded = list(zip(*map(self.encoded, texts)))
+        counts = [np.array([len(own) for own in side]) for side in encoded]
+        ids = [np.concatenate(side) for side in encoded]
         starts = [np.r_[0, np.cumsum(sizes[own])] for sizes, own in zip(self.sizes, ids)]
         width = int(starts[0][-1])
         cuts = np.intersect1d(starts[0], starts[1], assume_unique=True)[1:]

@@ -19,7 +19,7 @@ def brute_force(texts):
     a, b = (make(open(path, "rb").read()) for make, path in zip((token_alignment.byte_level_tokens, token_alignment.piece_tokens), FILES))
     rows, documents = [], Counter()
     for text in texts:
-        ids = (a[0]([" " + text])[0], b[0]([text])[0]) if text else ([], [])
+        ids = (list(a[0](" " + text)), b[0](text)) if text else ([], [])
         if any(b"".join(t[i] for i in own) != (" " + text).encode() for own, t in zip(ids, (a[1], b[1])) if text):
             ids = [], []
         spans = []
@@ -51,6 +51,15 @@ def test_alignment_equals_brute_force(spark, monkeypatch, cells, in_memory):
     assert token_alignment.token_links(docs.limit(0), *FILES).count() == 0
 
 
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of vocabulary files")
+def test_ids_are_those_of_the_vocabularys_own_library():
+    own = pytest.importorskip("tokenizers").Tokenizer.from_file(FILES[0])
+    own.encode_special_tokens = True
+    encode, _ = token_alignment.byte_level_tokens(open(FILES[0], "rb").read())
+    for text in [*filter(None, TEXTS), " " * 1_000_000, "it's 12½ ½x\u2028\u3000 don'T"]:
+        assert list(encode(text)) == own.encode(text, add_special_tokens=False).ids
+
+
 def test_product_equals_that_of_dense_matrices(monkeypatch):
     rng = np.random.default_rng(2)
     starts = [np.r_[0, np.sort(rng.choice(np.arange(1, 60), 20, replace=False)), 60] for _ in "ab"]
