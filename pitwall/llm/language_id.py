@@ -22,7 +22,7 @@ from pitwall.llm.rows import Rows, bounded_sample
 TABLE = 1 << 16
 WIDTH = 16  # numbers in an embedding
 SLICE = 1 << 20  # bytes of a text that are scored at once
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_LIKE = re.compile(r"[^\W\d_]")  # letters, but also numbers such as ½
 UNKNOWN = "und"
 PREDICTED = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
                           T.StructField("rejected", T.BooleanType())])
@@ -42,6 +42,10 @@ def folded(text: bytes) -> bytes:
     return b" " + b" ".join(lowered.translate(None, b"0123456789").split()) + b" "
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -58,7 +62,7 @@ class LanguageModel:
         return total / max(n, 1)
 
     def predict(self, text: bytes | None) -> tuple[str, float, bool]:
-        if not text or not self.languages or not LETTER.search(text.decode("utf-8", "replace")):
+        if not text or not self.languages or not has_letter(text.decode("utf-8", "replace")):
             return UNKNOWN, 0.0, True
         p = softmax(self.logits(text) * self.sharpness)
         best = int(p.argmax())

@@ -9,6 +9,7 @@ banded alignment of the two shingle sequences matches enough of them.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -20,14 +21,13 @@ from pyspark.sql import types as T
 
 from pitwall.llm.components import components
 from pitwall.llm.rows import Rows, stored
+from pitwall.llm.set_join import linked_classes, with_both_sides
 
 WORDS = 5  # words in a shingle
 SIMILARITY = 0.8  # aligned shingles over all different ones
 SKETCHES = 12
 PICKS = 2  # shingles in a sketch
 SHARED = 2  # sketches that similar texts have in common at least; at a similarity of 0.8 it is 7 on average
-LEADERS = 8  # members of a bucket that the others are compared with before all pairs are
-BLOCK_ROWS = 2000  # texts with a shingle in common that one block of comparisons holds
 CHUNK_WORDS = 1 << 17  # texts are hashed together up to this many words
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -129,8 +129,8 @@ def aligned(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the longest common subsequence of two shingle sequences,
     looked for in the band that texts of enough similarity stay within.
 
-    One bit for each item of ``a``: a row of the alignment table is a few
-    operations on a whole number.
+    One bit for each item of ``a`` in the band: a row of the alignment table is
+    a few operations on a whole number.
     """
     least = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
     band = int(max(len(a), len(b)) - least) + 1
@@ -144,17 +144,33 @@ def aligned(a: np.ndarray, b: np.ndarray) -> int:
     differ = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
     tail = int(differ[0]) if len(differ) else n
     a, b = a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist()
-    where: dict[int, int] = {}
+    where: dict[int, list[int]] = {}
     for i, gram in enumerate(a):
-        where[gram] = where.get(gram, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    free, window = full, (1 << (2 * band + 1)) - 1
+        where.setdefault(gram, []).append(i)
+    # Of the row's bits only those within the band can still change; those below it are counted and dropped.
+    free = low = high = below = 0
     for j, gram in enumerate(b):
+        reach = min(len(a), j + band + 1)
+        free |= ((1 << (reach - high)) - 1) << (high - low)
+        high = reach
+        if j - band > low and low < high:
+            below += 1 - (free & 1)
+            free >>= 1
+            low += 1
         if gram in where:
-            near = window << (j - band) if j >= band else window >> (band - j)
-            hit = free & where[gram] & near
-            free = ((free + hit) | (free - hit)) & full
-    return head + tail + len(a) - free.bit_count()
+            hit = free & _bits(where[gram], low, high)
+            free = ((free + hit) | (free - hit)) & ((1 << (high - low)) - 1)
+    return head + tail + below + high - low - free.bit_count()
+
+
+def _bits(places: list[int], low: int, high: int) -> int:
+    """A whole number with a bit for each of the rising places from low up to high."""
+    places = places[bisect_left(places, low):bisect_left(places, high)]
+    if len(places) <= 32:
+        return sum(1 << (i - low) for i in places)
+    row = np.zeros(high - low, np.uint8)
+    row[np.array(places) - low] = 1
+    return int.from_bytes(np.packbits(row, bitorder="little").tobytes(), "little")
 
 
 def similar(a: bytes, b: bytes) -> bool:
@@ -195,100 +211,55 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _links(buckets: DataFrame, texts: DataFrame, turn: int, leaders: int) -> DataFrame:
-    """Verified links between the members of each bucket and its leaders.
-
-    A hash picks the leaders, other ones in every turn.  Only members whose
-    ``part`` differs from a leader's are compared with it.
-    """
-    picks = [F.min_by(F.struct("key", "part"), F.xxhash64("key", "bucket", F.lit(turn), F.lit(i))) for i in range(leaders)]
-    led = (buckets.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("leads"),
-                                         F.min("part").alias("low"), F.max("part").alias("high"))
-           .where("low != high").select("bucket", "leads"))
-    pairs = (buckets.join(led, "bucket").select("key", "part", F.explode("leads").alias("lead")).where("part != lead.part")
-             .select(F.greatest("key", "lead.key").alias("a"), F.least("key", "lead.key").alias("b")).distinct())
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("sketches").alias(f"{side}_sketches")), side)
+def _leader_links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links between the members of each bucket and its leader, which a hash picks."""
+    led = (buckets.groupBy("bucket").agg(F.min_by("key", F.xxhash64("key", "bucket")).alias("lead"), F.count(F.lit(1)).alias("n"))
+           .where("n > 1").select("bucket", "lead"))
+    pairs = (buckets.join(led, "bucket").where("key != lead")
+             .select(F.greatest("key", "lead").alias("a"), F.least("key", "lead").alias("b")).distinct())
+    pairs = with_both_sides(pairs, texts, "sketches")
     # Texts move only for pairs that can be similar.
     return _verified(pairs.where(F.size(F.array_intersect("a_sketches", "b_sketches")) >= SHARED).select("a", "b"), texts)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    for side in "ba":
-        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"{side}_text")), side)
-    return pairs.where(are_similar("a_text", "b_text")).select("a", "b")
-
-
-def _close_pairs(parts: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts of different ``part`` that can be similar.
-
-    Put each text's shingles in one order, rare ones first.  Similar texts
-    share so many that the first shared one comes early in both, with enough
-    shingles after it.  What a crowd has in common comes late and pairs nobody.
-    """
-    shorter, longer = 2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY  # least shared part of the shorter and longer text
-    grams = texts.join(parts, "key").select("key", "part", shingles_of("text").alias("grams")).select(
-        "key", "part", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    # A shingle that only one part has pairs nobody; it counts as rarest.
-    common = (grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-              .where("low != high").select("gram", "n"))
-    latest_first = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("gram"))
-    early = (grams.join(common, "gram").withColumn("left", F.row_number().over(latest_first))
-             .where(F.col("left") >= longer * F.col("size") - 1e-6).select("key", "part", "size", "gram", "left"))
-    early = stored(early, "early_shingles")
-    # Pairs within a shingle's largest part are never formed.
-    groups = (early.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("gram")
-              .agg(F.max_by("part", "n").alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
-              .where("parts > 1").select("gram", "largest", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    placed = early.join(groups, "gram").withColumn("inner", F.col("part") == F.col("largest"))
-    a = (placed.where(F.col("left") >= shorter * F.col("size") - 1e-6)
-         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-         .withColumn("inner", F.explode(F.when(F.col("inner"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
-         .select("gram", "block", "inner", *[F.col(c).alias(f"a_{c}") for c in ("key", "part", "size", "left")]))
-    b = placed.select("gram", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), "inner",
-                      *[F.col(c).alias(f"b_{c}") for c in ("key", "part", "size", "left")])
-    least = SIMILARITY / (1 + SIMILARITY) * (F.col("a_size") + F.col("b_size")) - 1e-6
-    met = a.join(b, ["gram", "block", "inner"]).where(
-        (F.col("a_part") != F.col("b_part")) & (F.col("a_size") <= F.col("b_size")) & (F.least("a_left", "b_left") >= least))
-    return met.select(F.greatest("a_key", "b_key").alias("a"), F.least("a_key", "b_key").alias("b")).distinct()
+    return with_both_sides(pairs, texts, "text").where(are_similar("a_text", "b_text")).select("a", "b")
 
 
 def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` (MD5 of a text) and ``class`` (the smallest key of its class)
     for every text that is similar to a different one.
 
-    The members of a bucket are first compared with some of them, its leaders,
-    so the work grows with the members and not with their pairs.  One leader
-    each joins most copies; where a bucket still holds several classes, more
-    leaders follow.  Of the texts in buckets that hold several classes even
-    then, every pair across classes that can be similar is compared.
+    The members of a bucket are first compared with one of them, its leader,
+    so the work grows with the members and not with their pairs.  That joins
+    most copies.  The texts of buckets that still hold several classes are
+    joined by their shingles, which misses no link between classes.  Texts
+    with fewer than ``SHARED`` sketches in such buckets are similar to none.
     """
     source = texts.where(F.col("text").isNotNull())
     sketched = (source.select(text_key(F.col("text")).alias("key"), sketches_of(F.col("text").cast("binary")).alias("sketches"))
-                .where(F.col("sketches").isNotNull()).groupBy("key").agg(F.first("sketches").alias("sketches")))
+                .groupBy("key").agg(F.first("sketches").alias("sketches")))
+    # Exploding drops texts without sketches; a filter on them would have Spark compute them twice.
     buckets = sketched.select("key", F.explode("sketches").alias("bucket"))
     # Most buckets hold a single text; only the others go on.
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    wanted = buckets.select("key").distinct()
+    # Stored, the keys have a known size: while it is small, texts stay where they are.
+    wanted = stored(buckets.select("key").distinct(), "keys")
     texts = stored(source.select(text_key(F.col("text")).alias("key"), F.col("text").cast("binary").alias("text"))
                    .join(wanted, "key").dropDuplicates(["key"])
                    .withColumn("sketches", sketches_of("text")), "texts")
-    links = stored(_links(buckets.withColumn("part", F.col("key")), texts, 0, 1), "verified")
+    links = stored(_leader_links(buckets, texts), "verified")
     classes = components(links)
-    for compare_all in (False, True):
-        apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
-                 .select("key", "bucket", F.coalesce("component", "key").alias("part")))
-        if compare_all:
-            mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-            parts = stored(apart.join(mixed.select("bucket"), "bucket").select("key", "part").distinct(), "parts")
-            more = _verified(_close_pairs(parts, texts), texts)
-        else:
-            more = _links(apart, texts, 1, LEADERS)
-        more = stored(more, "verified")
-        if not more.isEmpty():
-            links = links.union(more)
-            classes = components(links)
+    apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
+             .select("key", "bucket", F.coalesce("component", "key").alias("part")))
+    mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    # Texts that only meet others by chance share a single sketch with them, and more of them do as a corpus grows.
+    open_keys = apart.join(mixed.select("bucket"), "bucket").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHARED)
+    open_texts = texts.join(stored(open_keys.select("key"), "keys"), "key")
+    grams = open_texts.select("key", shingles_of("text").alias("grams")).select("key", F.size("grams").alias("size"),
+                                                                                F.explode("grams").alias("gram"))
+    classes = linked_classes(grams, SIMILARITY, lambda pairs: _verified(pairs, texts), links, classes)
     return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from pitwall.llm.rows import stored
-from pitwall.llm.set_join import linked_classes
+from pitwall.llm.set_join import linked_classes, with_both_sides
 
 WORDS = 3  # words in a shingle
 PERCENT = 90  # shared shingles of 100 different ones that link two documents
@@ -70,9 +70,11 @@ def are_linked(a: np.ndarray, b: np.ndarray) -> bool:
                             T.StructField("first", T.ArrayType(T.LongType()))]))
 def _sets(texts: pd.Series) -> pd.DataFrame:
     """The size of a text's set, a digest of it and its leading shingles."""
-    sets = [shingle_set(t) for t in texts]
-    return pd.DataFrame({"n": [len(s) for s in sets], "key": [md5(s.tobytes()).digest() if len(s) else None for s in sets],
-                         "first": [first_order(s).view(np.int64) if len(s) >= SMALLEST else [] for s in sets]})
+    rows = []
+    for grams in map(shingle_set, texts):  # one whole set in memory at a time
+        rows.append((len(grams), md5(grams.tobytes()).digest() if len(grams) else None,
+                     first_order(grams).view(np.int64) if len(grams) >= SMALLEST else []))
+    return pd.DataFrame(rows, columns=["n", "key", "first"])
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -118,18 +120,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     text_key = F.unhex(F.md5("text"))
     sets = stored(rows.select("doc_id", text_key.alias("text_key"), _sets("text").alias("set"))
                   .select("doc_id", "text_key", "set.*"), "shingle_sets")
-    texts = stored(rows.select(text_key.alias("text_key"), "text").join(_with_partners(sets), "text_key")
+    texts = stored(rows.select(text_key.alias("text_key"), "text").join(stored(_with_partners(sets), "keys"), "text_key")
                    .dropDuplicates(["key"]).select("key", "text", _prefixes("text").alias("prefixes")), "texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("prefixes").alias(f"{side}_prefixes")), side)
+        pairs = with_both_sides(pairs, texts, "prefixes")
         for i in range(len(SEEDS)):
             pairs = pairs.where(F.arrays_overlap(F.col("a_prefixes")[i], F.col("b_prefixes")[i]))
-        pairs = pairs.select("a", "b")
-        for side in "ba":
-            pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"{side}_text")), side)
-        return pairs.where(_linked("a_text", "b_text")).select("a", "b")
+        return with_both_sides(pairs, texts, "text").where(_linked("a_text", "b_text")).select("a", "b")
 
     grams = texts.select("key", _grams("text").alias("grams")).select("key", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     classes = linked_classes(grams, PERCENT / 100, verified).withColumnRenamed("node", "key")

@@ -18,6 +18,20 @@ from pitwall.llm.rows import stored
 BLOCK_ROWS = 2000  # sets with a member in common that one block of comparisons holds
 
 
+def with_both_sides(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with the ``columns`` of both items as ``a_...`` and ``b_...``.
+
+    Few items are in a pair as a rule.  The pairs are stored first, so Spark
+    knows their size and, where it is small, leaves the other items in place.
+    """
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    found = items.join(wanted, "key", "left_semi")
+    for side in "ba":
+        pairs = pairs.join(found.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
+
+
 def _in_parts(sets: DataFrame, classes: DataFrame | None) -> DataFrame:
     if classes is None:
         return sets.withColumn("part", F.col("key"))
@@ -29,7 +43,8 @@ def _early_members(grams: DataFrame, similarity: float) -> DataFrame:
     """The members that a similar set of another part can share first, with
     ``left``, how many of the set come from there on."""
     # What only one part has pairs nobody; it counts as rarest.
-    common = (grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    part = F.xxhash64("part")  # short numbers keep the largest shuffle small
+    common = (grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(part).alias("low"), F.max(part).alias("high"))
               .where("low != high").select("gram", "n"))
     latest_first = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("gram"))
     return (grams.join(common, "gram").withColumn("left", F.row_number().over(latest_first))

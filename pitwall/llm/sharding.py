@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.rows import Rows
@@ -19,6 +19,14 @@ from pitwall.llm.tape import bucket_count, on_tape, stratum_of
 PHASES = 1024  # places within a row's share of its source
 
 
+def stretch_of(rank: str, total: str, stretches: int) -> Column:
+    """Which of so many equal stretches of (0, 1) a row's fractional rank lies in.
+
+    Decimals, as the product outgrows a long from some billions of rows on.
+    """
+    return F.expr(f"(cast({rank} as decimal(25,0)) * {stretches}) div ({PHASES} * cast({total} as decimal(25,0)))")
+
+
 def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, source: str = "source",
                       identity: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Every row with ``shard`` (0 to ``shards`` - 1) and ``slot``, its place
@@ -38,7 +46,7 @@ def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, source:
     # Whole numbers keep the cut into stretches exact.
     phase = F.pmod(F.xxhash64("t_stratum", F.lit(seed)), F.lit(PHASES))
     ranked = on_tape(keyed, buckets).withColumn("s_rank", PHASES * F.col("t_before") + phase).withColumn(
-        "s_stretch", F.expr(f"(s_rank * {buckets}L) div ({PHASES} * t_total)"))
+        "s_stretch", stretch_of("s_rank", "t_total", buckets))
     stretches = ranked.groupBy("s_stretch").agg(F.count(F.lit(1)).alias("s_rows"))
     earlier = Window.orderBy("s_stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stretches.select("s_stretch", F.coalesce(F.sum("s_rows").over(earlier), F.lit(0)).alias("s_offset"),

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.rows import Rows, stored
+from pitwall.sources.html import anchor_links
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -51,9 +51,9 @@ def ruled(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts, ``share`` out of a host's and ``back``
     into one.  ``pages`` has ``host`` and ``html``."""
-    links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("href"))
-    # A link without a scheme, as in //host/path, keeps the page's own.
-    to = host_of(F.when(F.startswith("href", F.lit("//")), F.concat(F.lit("http:"), F.col("href"))).otherwise(F.col("href")))
+    links = pages.select("host", F.explode(anchor_links(F.col("html"))).alias("href"))
+    # Only a link that starts with a scheme or with // names a host; an address further on is a parameter.
+    to = F.translate(F.regexp_extract("href", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), UPPER, LOWER)
     counted = (links.select(F.col("host").alias("source"), to.alias("target")).where("target != '' AND source != '' AND target != source")
                .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
     out = counted.groupBy("source").agg(F.sum("links").alias("out"))

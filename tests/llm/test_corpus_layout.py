@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.mixing import mixed, mixture
-from pitwall.llm.sharding import stratified_shards
+from pitwall.llm.sharding import stratified_shards, stretch_of
 
 SCHEMA = "doc_id long, text string, source string, shard string, t_size string, size string"
 
@@ -39,6 +39,12 @@ def test_shards_are_even_gapless_and_follow_the_mixture(odd):
     assert {r.t_size for r in rows} == {"mine"}
 
 
+def test_stretches_of_sources_with_billions_of_rows(spark):
+    ranks = [(total * 1024 * k // 64 + d, total) for total in (64, 640, 20 * 10**9, 10**12) for k in range(1, 64) for d in (-1, 0, 1)]
+    found = spark.createDataFrame(ranks, "r long, t long").select("r", "t", stretch_of("r", "t", 4096)).collect()
+    assert all(stretch == r * 4096 // (1024 * t) for r, t, stretch in found)
+
+
 def test_sharding_few_or_no_rows(spark):
     assert stratified_shards(documents(spark, []), 8).count() == 0
     few = stratified_shards(documents(spark, [(1, "a", "s"), (2, "b", "t")]), 8).collect()

@@ -1,6 +1,7 @@
 """Near-duplicate classes against comparing all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -48,6 +49,16 @@ def texts(rng):
     return [" ".join(t) for t in out]
 
 
+def test_long_texts_are_aligned_in_little_memory():
+    """Made-up texts of many words that differ near both ends, so nearly all is aligned."""
+    a = np.arange(60_000, dtype=np.uint64)
+    b = np.r_[a[:5], np.uint64(10**6), a[5:-5], np.uint64(10**6 + 1), a[-5:]]
+    tracemalloc.start()
+    assert aligned(a, b) == len(a)
+    assert tracemalloc.get_traced_memory()[1] < 40e6
+    tracemalloc.stop()
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     docs = texts(random.Random(11))
     docs += docs[:5] * 30  # exact copies

@@ -102,6 +102,17 @@ def test_licenses_by_line_paragraph_and_whole(spark):
     assert all(found[i] == ([], False) for i in (14, 1, 2, 5, 6, None))
 
 
+def test_hosts_are_linked_by_links_to_them_only(spark):
+    html = """<a href="/share?u=http://bad.net/">1</a> <a data-href="http://worse.net/" href="/x">2</a>
+              <a href=HTTPS://Good.org/a>3</a> <a href="//near.com/b">4</a> <a href="mailto:x">5</a>"""
+    links = url_filter.host_links(spark.createDataFrame([("own.com", html), ("own.com", None)], "host string, html string"))
+    assert sorted((r.source, r.target, r.share) for r in links.collect()) == [("own.com", "good.org", 0.5), ("own.com", "near.com", 0.5)]
+
+
+def test_letters_are_no_numbers():
+    assert [language_id.has_letter(t) for t in ("½", "12²_Ⅷ", "½ é", "東", "")] == [False, False, True, True, False]
+
+
 def test_pages_by_rule_and_by_links(spark):
     rules = url_filter.rule_table(spark, [("block", "bad.net/"), ("allow", "ok.bad.net/en/"), ("allow", "good.org/")])
     link = '<p><a class="x" href="{}">there</a>'
