@@ -233,8 +233,7 @@ def text_classes(texts: DataFrame) -> DataFrame:
     The members of a bucket are first compared with one of them, its leader,
     so the work grows with the members and not with their pairs.  That joins
     most copies.  The texts of buckets that still hold several classes are
-    joined by their shingles, which misses no link between classes.  Texts
-    with fewer than ``SHARED`` sketches in such buckets are similar to none.
+    joined by their shingles, which misses no link between classes.
     """
     source = texts.where(F.col("text").isNotNull())
     sketched = (source.select(text_key(F.col("text")).alias("key"), sketches_of(F.col("text").cast("binary")).alias("sketches"))
@@ -254,9 +253,7 @@ def text_classes(texts: DataFrame) -> DataFrame:
     apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "bucket", F.coalesce("component", "key").alias("part")))
     mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    # Texts that only meet others by chance share a single sketch with them, and more of them do as a corpus grows.
-    open_keys = apart.join(mixed.select("bucket"), "bucket").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHARED)
-    open_texts = texts.join(stored(open_keys.select("key"), "keys"), "key")
+    open_texts = texts.join(stored(apart.join(mixed.select("bucket"), "bucket").select("key").distinct(), "keys"), "key")
     grams = open_texts.select("key", shingles_of("text").alias("grams")).select("key", F.size("grams").alias("size"),
                                                                                 F.explode("grams").alias("gram"))
     classes = linked_classes(grams, SIMILARITY, lambda pairs: _verified(pairs, texts), links, classes)
