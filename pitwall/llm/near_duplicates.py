@@ -29,6 +29,7 @@ SKETCHES = 12
 PICKS = 2  # shingles in a sketch
 SHARED = 2  # sketches that similar texts have in common at least; at a similarity of 0.8 it is 7 on average
 CHUNK_WORDS = 1 << 17  # texts are hashed together up to this many words
+SIZE_STEP = 1.251  # a little over 1 / SIMILARITY: similar texts are at most one step of size apart
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -226,14 +227,27 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both_sides(pairs, texts, "text").where(are_similar("a_text", "b_text")).select("a", "b")
 
 
+def _open_keys(buckets: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts that share a bucket with a text of another class and of a size
+    that a similar one can have."""
+    shingled = F.greatest(F.col("n_words") - (WORDS - 1), F.lit(1))
+    step = F.floor(F.log(shingled) / float(np.log(SIZE_STEP)))
+    apart = (buckets.join(texts.select("key", step.alias("step")), "key")
+             .join(classes.withColumnRenamed("node", "key"), "key", "left")
+             .select("key", "bucket", F.explode(F.array("step", F.col("step") + 1)).alias("step"), F.coalesce("component", "key").alias("part")))
+    mixed = apart.groupBy("bucket", "step").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return apart.join(mixed.select("bucket", "step"), ["bucket", "step"]).select("key").distinct()
+
+
 def text_classes(texts: DataFrame) -> DataFrame:
     """``key`` (MD5 of a text) and ``class`` (the smallest key of its class)
     for every text that is similar to a different one.
 
     The members of a bucket are first compared with one of them, its leader,
     so the work grows with the members and not with their pairs.  That joins
-    most copies.  The texts of buckets that still hold several classes are
-    joined by their shingles, which misses no link between classes.
+    most copies.  Where texts of a bucket are of different classes and near
+    enough in size to be similar, their shingles are joined, which misses no
+    link between classes.
     """
     source = texts.where(F.col("text").isNotNull())
     sketched = (source.select(text_key(F.col("text")).alias("key"), sketches_of(F.col("text").cast("binary")).alias("sketches"))
@@ -247,13 +261,11 @@ def text_classes(texts: DataFrame) -> DataFrame:
     wanted = stored(buckets.select("key").distinct(), "keys")
     texts = stored(source.select(text_key(F.col("text")).alias("key"), F.col("text").cast("binary").alias("text"))
                    .join(wanted, "key").dropDuplicates(["key"])
-                   .withColumn("sketches", sketches_of("text")), "texts")
+                   .withColumn("sketches", sketches_of("text"))
+                   .withColumn("n_words", F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))), "texts")
     links = stored(_leader_links(buckets, texts), "verified")
     classes = components(links)
-    apart = (buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
-             .select("key", "bucket", F.coalesce("component", "key").alias("part")))
-    mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    open_texts = texts.join(stored(apart.join(mixed.select("bucket"), "bucket").select("key").distinct(), "keys"), "key")
+    open_texts = texts.join(stored(_open_keys(buckets, texts, classes), "keys"), "key")
     grams = open_texts.select("key", shingles_of("text").alias("grams")).select("key", F.size("grams").alias("size"),
                                                                                 F.explode("grams").alias("gram"))
     classes = linked_classes(grams, SIMILARITY, lambda pairs: _verified(pairs, texts), links, classes)
