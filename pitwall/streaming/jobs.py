@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.dates import utc_date
-from pitwall.functions.text import finite
 from pitwall.operators.schedule import team_game_features
 from pitwall.plans import basketball
 from pitwall.plans.odds import flatten
@@ -151,16 +151,16 @@ def first_per_key_keep_line(rows: DataFrame) -> DataFrame:
 
 BOX_COLUMNS = ["gameId", "home", "league", "teamName", "game_time", "roll_pts", "roll_pts_allowed", "days_rest",
                "back_to_back", "road_trip_game"]
+BOX_ROLLING = {name: source for name, source in basketball.ROLLING.items() if name in BOX_COLUMNS}
+# What the features are made of: all that has to be kept of a landed row.
+BOX_INPUTS = ["gameId", "home", "league", "teamName", "gameDateTimeEst", *BOX_ROLLING.values()]
 
 
 def box_features(rows: DataFrame) -> DataFrame:
     """Rolling and schedule features of landed box scores, one row per team game."""
-    timed = rows.withColumns({
-        "game_time": basketball.parse_game_time(F.col("gameDateTimeEst")),
-        "fieldGoalsPercentage": finite("fieldGoalsPercentage"), "threePointersPercentage": finite("threePointersPercentage"),
-    }).where(F.col("game_time").isNotNull())
+    timed = rows.withColumn("game_time", basketball.parse_game_time(F.col("gameDateTimeEst"))).where(F.col("game_time").isNotNull())
     timed = timed.withColumn("season", basketball.season_of(F.col("game_time")))
-    return team_game_features(timed, basketball.TEAM, "game_time", "gameId", "home", basketball.ROLLING).select(*BOX_COLUMNS)
+    return team_game_features(timed, basketball.TEAM, "game_time", "gameId", "home", BOX_ROLLING).select(*BOX_COLUMNS)
 
 
 def stream_box_scores(spark: SparkSession, base: str, out: str | None = None,
@@ -175,24 +175,28 @@ def stream_box_scores(spark: SparkSession, base: str, out: str | None = None,
     """
     out = out or shared_dir(spark, "stream_box_scores")
     team = ["league", "teamName"]
-    landed = SCHEMAS["team_games"]
+    landed = StructType([SCHEMAS["team_games"][c] for c in BOX_INPUTS])
     games = BucketedTable(spark, f"{out}/games", team, landed)
     features = BucketedTable(spark, f"{out}/features", team, box_features(spark.createDataFrame([], landed)).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["gameId", "home"]).persist()
-        seen = games.read(games.touched_by(rows), before=batch_id).select("gameId", "home")
-        new = rows.join(seen, ["gameId", "home"], "left_anti").persist()
+        seen = games.read(games.touched_by(batch), before=batch_id).select("gameId", "home")
+        new = batch.select(*BOX_INPUTS).dropDuplicates(["gameId", "home"]).join(seen, ["gameId", "home"], "left_anti").persist()
         touched = games.touched_by(new)
         if touched:
             games.replace(new.unionByName(games.read(touched, before=batch_id)), touched, batch_id)
-            teams = new.select(*team).distinct()
-            before = features.read(touched, before=batch_id)
-            fresh = box_features(games.read(touched).join(teams, team, "left_semi"))
-            features.replace(before.join(teams, team, "left_anti").unionByName(fresh), touched, batch_id)
-            features.read(touched).exceptAll(before).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+            held = games.read(touched)
+            if features.locations(before=batch_id).keys().isdisjoint(touched):
+                # Buckets without earlier rows hold nothing to keep or to compare with.
+                features.replace(box_features(held), touched, batch_id)
+                changed = features.read(touched)
+            else:
+                before, teams = features.read(touched, before=batch_id), new.select(*team).distinct()
+                fresh = box_features(held.join(teams, team, "left_semi"))
+                features.replace(before.join(teams, team, "left_anti").unionByName(fresh), touched, batch_id)
+                changed = features.read(touched).exceptAll(before)
+            changed.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
         new.unpersist()
-        rows.unpersist()
 
     stream = read_table_stream(spark, base, "team_games", files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), f"{out}/checkpoint")

@@ -113,6 +113,15 @@ def test_a_batch_replaces_only_the_buckets_of_its_teams(spark, data_root, scratc
     assert [r.gameId for r in spark.read.parquet(f"{out}/changes/batch=1").collect()] == [99_999_999_999]
 
 
+def test_only_what_the_features_need_is_kept_of_a_box_score(spark, data_root, scratch):
+    out = os.path.join(scratch, "box")
+    streamed = jobs.stream_box_scores(spark, os.path.join(data_root, "sf0.001"), out=out)
+    kept = spark.read.parquet(f"{out}/games/data/v=0").drop("_bucket")
+    assert sorted(kept.columns) == sorted(["gameId", "home", "league", "teamName", "gameDateTimeEst", "teamScore", "opponentScore"])
+    # All rows of a first batch are new.
+    assert _rows(spark.read.parquet(f"{out}/changes/batch=0").select(*jobs.BOX_COLUMNS)) == _rows(streamed)
+
+
 def test_a_replayed_version_replaces_itself(spark, scratch):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
     table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], rows.schema, buckets=4)
