@@ -195,11 +195,28 @@ def sketches_of(texts: pd.Series) -> pd.Series:
     return pd.Series(sketches(texts.tolist()), dtype=object)
 
 
+def shingle_parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """Shingles of texts that have words, repeated ones told apart.
+
+    They take more room than the texts, so they come in parts of bounded size.
+    """
+    part: list[np.ndarray] = []
+    size = 0
+    for text in texts:
+        grams = shingles(text)
+        part.append(_labelled(grams, np.zeros(len(grams), np.uint64)).view(np.int64))
+        size += len(grams)
+        if size >= CHUNK_WORDS:
+            yield pd.Series(part, dtype=object)
+            part, size = [], 0
+    if part:
+        yield pd.Series(part, dtype=object)
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def shingles_of(texts: pd.Series) -> pd.Series:
-    """Shingles of texts that have words, repeated ones told apart."""
-    arrays = map(shingles, texts)
-    return pd.Series([_labelled(a, np.zeros(len(a), np.uint64)).view(np.int64) for a in arrays], dtype=object)
+def shingles_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        yield from shingle_parts(texts)
 
 
 @F.pandas_udf(T.BooleanType())

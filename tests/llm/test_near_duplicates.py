@@ -4,7 +4,9 @@ import random
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 
+from pitwall.llm import near_duplicates
 from pitwall.llm.components import components
 from pitwall.llm.near_duplicates import aligned, near_duplicate_classes, one_of_each, shingles, similar
 
@@ -129,3 +131,12 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_short_texts_are_one_shingle():
     assert len(shingles(b"a b")) == 1 and len(shingles(b"a b c d e f")) == 2 and not len(shingles(b" "))
+
+
+def test_shingles_of_many_texts_come_in_parts_of_bounded_size():
+    texts = pd.Series([" ".join(f"word{i + j}" for j in range(400)).encode() for i in range(2000)])
+    parts = list(near_duplicates.shingle_parts(texts))
+    assert max(sum(map(len, part)) for part in parts) < near_duplicates.CHUNK_WORDS + 400
+    together = [grams for part in parts for grams in part]
+    assert len(together) == len(texts)
+    assert all((a.view(np.uint64) == near_duplicates.shingles(t)).all() for a, t in zip(together, texts))
