@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -316,12 +316,23 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                          class_size=F.coalesce("n_total", F.lit(1)))
 
 
+def _outdone(rows: Rows, doc_id: str, text: str) -> DataFrame:
+    """``o_key`` and ``o_id`` of the rows that aren't the only one to stay of
+    their class; ``o_stays`` where one of several rows with both alike does."""
+    same = _classed(rows, doc_id, text).where(F.col("n_key").isNotNull()).groupBy(
+        F.col("n_key").alias("o_key"), rows[doc_id].alias("o_id"), "n_class", "n_lead").agg(F.count(F.lit(1)).alias("n"))
+    leads = same.where(F.col("o_id").eqNullSafe(F.col("n_lead"))).groupBy("n_class").agg(F.min("o_key").alias("n_first"))
+    stays = F.col("o_id").eqNullSafe(F.col("n_lead")) & (F.col("o_key") == F.col("n_first"))
+    return same.join(leads, "n_class").withColumn("o_stays", stays).where(~F.col("o_stays") | (F.col("n") > 1)).select("o_key", "o_id", "o_stays")
+
+
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of every class, with its smallest id, in the input's columns;
     rows without a text all stay."""
     rows = Rows(docs)
-    alone = F.col("n_key").isNull()
-    leads = _classed(rows, doc_id, text).where(alone | rows[doc_id].eqNullSafe(F.col("n_lead")))
-    # What is left of a class shares one id: a single row, unless ids repeat.
-    order = Window.partitionBy(F.coalesce(F.hex("n_class"), F.xxhash64(rows[doc_id]).cast("string"))).orderBy("n_key")
-    return rows.restored(leads.withColumn("n_place", F.row_number().over(order)).where(alone | (F.col("n_place") == 1)))
+    # Most rows stay.  The others are found without their texts, and stored: while they are few, texts stay where they are.
+    outdone = stored(_outdone(rows, doc_id, text), "outdone")
+    keyed = rows.df.withColumn("n_key", text_key(rows[text]))
+    found = keyed.join(outdone, (F.col("n_key") == F.col("o_key")) & rows[doc_id].eqNullSafe(F.col("o_id")), "left")
+    repeated = found.where("o_stays").dropDuplicates(["o_key", "o_id"])
+    return rows.restored(found.where(F.col("o_key").isNull()).union(repeated))

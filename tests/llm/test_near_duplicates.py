@@ -140,3 +140,12 @@ def test_shingles_of_many_texts_come_in_parts_of_bounded_size():
     together = [grams for part in parts for grams in part]
     assert len(together) == len(texts)
     assert all((a.view(np.uint64) == near_duplicates.shingles(t)).all() for a, t in zip(together, texts))
+
+
+def test_texts_that_stay_are_not_shuffled_while_few_go(spark):
+    docs = [(i, " ".join(f"t{i // 2 if i < 6 else i}w{k}" for k in range(30)), i) for i in range(40)]
+    docs += [docs[20], docs[20], (1, docs[0][1], 99)]
+    kept = one_of_each(spark.createDataFrame(docs, "doc_id long, text string, size long"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Window" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, *range(6, 40)]
